@@ -196,7 +196,7 @@ def dimension_schemas(route_rules: DataFrame) -> DataFrame:
 def current_source_rows(envelopes: DataFrame, table: str) -> DataFrame:
     """A source table rebuilt from its initial read and later changes: latest image per id, deletes removed."""
     changes = table_changes(envelopes, table).withColumn("_id", image_key().try_cast("bigint"))
-    latest = changes.groupBy("_id").agg(F.max(F.struct("seq", "commit_time", "type", "after")).alias("c"))
+    latest = changes.groupBy("_id").agg(F.max_by(F.struct("seq", "commit_time", "type", "after"), "seq").alias("c"))
     return latest.filter(F.col("c.type") != "delete").select(
         F.col("_id").alias("id"),
         F.col("c.seq").alias("last_seq"),

@@ -41,7 +41,8 @@ def with_next(
     b = df.withColumn("_bucket", bucket)
     w_in = Window.partitionBy(*key, "_bucket").orderBy(*order)
     b = b.withColumn("_lead", F.lead(F.struct(*carry)).over(w_in))
-    firsts = b.groupBy(*key, "_bucket").agg(F.min(F.struct(*order, *carry)).alias("_first"))
+    extra = [c for c in carry if c not in order]
+    firsts = b.groupBy(*key, "_bucket").agg(F.min(F.struct(*order, *extra)).alias("_first"))
     w_b = Window.partitionBy(*key).orderBy("_bucket")
     nxt_bucket = firsts.select(
         *key,
@@ -59,26 +60,40 @@ def carry_forward(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    value: str,
+    value: str | Sequence[str],
     bucket: Column,
-    name: str | None = None,
+    name: str | Sequence[str] | None = None,
 ) -> DataFrame:
-    """Adds ``name``: the last non-null ``value`` at or before each row of its key (in ``order``).
+    """Adds, per value column, the last non-null value at or before each row of its key (in ``order``).
 
-    To carry a value that may itself be null, wrap it in a struct first.
+    ``value`` is one column name or several; ``name`` the matching output name(s)
+    (default ``<value>_so_far``). Each column is carried independently. To carry
+    a value that may itself be null, wrap it in a struct first.
     """
     key, order = list(key), list(order)
-    name = name or f"{value}_so_far"
+    values = [value] if isinstance(value, str) else list(value)
+    if name is None:
+        names = [f"{v}_so_far" for v in values]
+    else:
+        names = [name] if isinstance(name, str) else list(name)
     b = df.withColumn("_bucket", bucket)
     w_in = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_in_bucket", F.last(value, ignorenulls=True).over(w_in))
+    for i, v in enumerate(values):
+        b = b.withColumn(f"_in_{i}", F.last(v, ignorenulls=True).over(w_in))
     lasts = b.groupBy(*key, "_bucket").agg(
-        F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_v")))).alias("_last")
+        *[
+            F.max(F.when(F.col(v).isNotNull(), F.struct(*order, F.col(v).alias("_v")))).alias(f"_last_{i}")
+            for i, v in enumerate(values)
+        ]
     )
     w_b = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = lasts.select(*key, "_bucket", F.last(F.col("_last._v"), ignorenulls=True).over(w_b).alias("_before"))
-    return (
-        b.join(before, [*key, "_bucket"], "left")
-        .withColumn(name, F.coalesce(F.col("_in_bucket"), F.col("_before")))
-        .drop("_in_bucket", "_before", "_bucket")
+    before = lasts.select(
+        *key,
+        "_bucket",
+        *[F.last(F.col(f"_last_{i}._v"), ignorenulls=True).over(w_b).alias(f"_before_{i}") for i in range(len(values))],
     )
+    out = b.join(before, [*key, "_bucket"], "left")
+    for i, n in enumerate(names):
+        out = out.withColumn(n, F.coalesce(F.col(f"_in_{i}"), F.col(f"_before_{i}")))
+    drop = ["_bucket"] + [f"_in_{i}" for i in range(len(values))] + [f"_before_{i}" for i in range(len(values))]
+    return out.drop(*drop)
