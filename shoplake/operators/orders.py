@@ -153,3 +153,24 @@ def join_payments(
         F.col("p.total_amount").alias("total_amount"),
         *[F.col(f"o.{c}").alias(c) for c in PAYMENT_WIDE_COLUMNS[10:]],
     )
+
+
+def fill_partial_rows(first: DataFrame, second: DataFrame, key: str = "detail_id") -> DataFrame:
+    """Merges two partial rows of the same line: per column, the first non-null value wins.
+
+    A full outer join on the key; columns missing from one side count as null there.
+    """
+    columns = [c for c in first.columns if c != key] + [c for c in second.columns if c != key and c not in first.columns]
+    a, b = first.alias("a"), second.alias("b")
+    merged = a.join(b, F.col(f"a.{key}") == F.col(f"b.{key}"), "full_outer")
+
+    def pick(c: str):
+        left = F.col(f"a.{c}") if c in first.columns else None
+        right = F.col(f"b.{c}") if c in second.columns else None
+        if left is None:
+            return right.alias(c)
+        if right is None:
+            return left.alias(c)
+        return F.coalesce(left, right).alias(c)
+
+    return merged.select(F.coalesce(F.col(f"a.{key}"), F.col(f"b.{key}")).alias(key), *[pick(c) for c in columns])
