@@ -27,7 +27,9 @@ VISIT_FIELDS = ["log_offset", "ts", "ar", "ch", "vc", "is_new", "page_id"]
 def unique_visits(pages: DataFrame) -> DataFrame:
     """Each device's earliest entry page (by ts, log_offset) of each UTC day."""
     entries = pages.filter(is_entry_page()).withColumn("visit_date", utc_date(F.col("ts")))
-    first = entries.groupBy("mid", "visit_date").agg(F.min(F.struct(*VISIT_FIELDS)).alias("f"))
+    # Earliest by (ts, log_offset): the struct compares its fields in this order.
+    ordered = ["ts", "log_offset", *[c for c in VISIT_FIELDS if c not in ("ts", "log_offset")]]
+    first = entries.groupBy("mid", "visit_date").agg(F.min(F.struct(*ordered)).alias("f"))
     return first.select("mid", "visit_date", *[F.col(f"f.{c}").alias(c) for c in VISIT_FIELDS])
 
 
