@@ -44,9 +44,17 @@ def distinct_lines(log_lines: DataFrame) -> DataFrame:
     return log_lines.groupBy("line").agg(first).select("first.log_offset", "first.received_at", "line")
 
 
-def _is_json_object(line: Column, doc: Column) -> Column:
-    # Valid JSON whose first non-blank character is '{' is an object; a byte-order mark fails both.
-    return doc.isNotNull() & line.rlike(r"^[ \t\r\n]*\{")
+INTEGRAL_JSON = r'^(-?[0-9]+|"-?[0-9]+")$'
+
+
+def _integral_json(raw: Column) -> Column:
+    """BIGINT of a JSON integer or a JSON string holding one, given the value's raw JSON text."""
+    return F.when(raw.rlike(INTEGRAL_JSON), F.regexp_replace(raw, '"', "").try_cast("bigint"))
+
+
+PAGE_TEXT = ["page_id", "last_page_id", "item", "item_type"]
+START_LONGS = ["loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]
+COMMON_TEXT = ["mid", "uid", "ar", "ch", "vc"]
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -55,51 +63,78 @@ def parse_records(lines: DataFrame) -> DataFrame:
     Adds ``reason`` (null for valid records), ``kind`` ('start' or 'page' for valid
     records), the common fields as text, ``is_new_claim`` (the unrepaired flag),
     ``ts_ms``/``ts``, page and start fields, and ``displays`` as ARRAY<VARIANT>.
-    Works on streaming DataFrames.
+    The work is staged so that each value is extracted from the binary variant
+    once and every later test reads the extracted column. Works on streaming DataFrames.
     """
-    doc = F.try_parse_json("line")
-    parsed = lines.withColumn("_doc", doc)
+    keep = ["log_offset", "received_at", "line"]
+    parsed = lines.select(*keep, F.try_parse_json("line").alias("_doc"))
     d = F.col("_doc")
-    mid_v = F.try_variant_get(d, "$.common.mid", "variant")
-    mid_ok = (F.schema_of_variant(mid_v) == "STRING") & (F.try_variant_get(mid_v, "$", "string") != "")
-    ts_ms = variant_integral(d, "$.ts")
-    start_json = F.to_json(F.try_variant_get(d, "$.start", "variant"))
-    has_start = start_json.isNotNull() & ~start_json.isin("null", '""')
-    page_v = F.try_variant_get(d, "$.page", "variant")
-    has_page = F.coalesce(F.schema_of_variant(page_v).startswith("OBJECT"), F.lit(False))
-    is_obj = _is_json_object(F.col("line"), d)
+
+    def variants(names: list[str]) -> str:
+        return "struct<" + ", ".join(f"{n}: variant" for n in names) + ">"
+
+    # One walk of the document per sub-object: non-objects come back as null structs.
+    objects = parsed.select(
+        *keep,
+        (d.isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{")).alias("_is_object"),
+        F.try_variant_get(d, "$.common", variants([*COMMON_TEXT, "is_new"])).alias("_common"),
+        F.try_variant_get(d, "$.page", variants([*PAGE_TEXT, "during_time"])).alias("_page"),
+        F.try_variant_get(d, "$.start", variants(["entry", *START_LONGS])).alias("_start_fields"),
+        F.to_json(F.try_variant_get(d, "$.ts", "variant")).alias("_ts_json"),
+        F.to_json(F.try_variant_get(d, "$.start", "variant")).alias("_start_json"),
+        F.try_variant_get(d, "$.displays", "array<variant>").alias("displays"),
+    )
+
+    def text(v: Column) -> Column:
+        return F.try_variant_get(v, "$", "string")
+
+    fields = objects.select(
+        *keep,
+        "_is_object",
+        "_ts_json",
+        "_start_json",
+        "displays",
+        F.schema_of_variant(F.col("_common.mid")).alias("_mid_type"),
+        F.col("_page").isNotNull().alias("_has_page"),
+        *[text(F.col(f"_common.{c}")).alias(c) for c in COMMON_TEXT],
+        text(F.col("_common.is_new")).alias("is_new_claim"),
+        *[text(F.col(f"_page.{c}")).alias(c) for c in PAGE_TEXT],
+        F.to_json(F.col("_page.during_time")).alias("_during_json"),
+        text(F.col("_start_fields.entry")).alias("entry"),
+        *[F.to_json(F.col(f"_start_fields.{c}")).alias(f"_{c}_json") for c in START_LONGS],
+    )
+    checks = fields.select(
+        "*",
+        (F.coalesce(F.col("_mid_type") == "STRING", F.lit(False)) & (F.col("mid") != "")).alias("_mid_ok"),
+        _integral_json(F.col("_ts_json")).alias("ts_ms"),
+        (F.col("_start_json").isNotNull() & ~F.col("_start_json").isin("null", '""')).alias("_has_start"),
+        _integral_json(F.col("_during_json")).alias("during_time"),
+        *[_integral_json(F.col(f"_{c}_json")).alias(c) for c in START_LONGS],
+    )
     reason = (
-        F.when(~is_obj, F.lit(MALFORMED))
-        .when(~F.coalesce(mid_ok, F.lit(False)), F.lit(NO_MID))
-        .when(ts_ms.isNull(), F.lit(NO_TS))
-        .when(~(has_start | has_page), F.lit(NO_CONTENT))
+        F.when(~F.col("_is_object"), F.lit(MALFORMED))
+        .when(~F.coalesce(F.col("_mid_ok"), F.lit(False)), F.lit(NO_MID))
+        .when(F.col("ts_ms").isNull(), F.lit(NO_TS))
+        .when(~(F.col("_has_start") | F.col("_has_page")), F.lit(NO_CONTENT))
     )
-    return parsed.select(
-        "log_offset",
-        "received_at",
-        "line",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.when(has_start, F.lit("start")).otherwise(F.lit("page"))).alias("kind"),
-        variant_string(d, "$.common.mid").alias("mid"),
-        variant_string(d, "$.common.uid").alias("uid"),
-        variant_string(d, "$.common.ar").alias("ar"),
-        variant_string(d, "$.common.ch").alias("ch"),
-        variant_string(d, "$.common.vc").alias("vc"),
-        variant_string(d, "$.common.is_new").alias("is_new_claim"),
-        ts_ms.alias("ts_ms"),
-        millis_to_ts(ts_ms).alias("ts"),
-        variant_string(d, "$.page.page_id").alias("page_id"),
-        variant_string(d, "$.page.last_page_id").alias("last_page_id"),
-        variant_string(d, "$.page.item").alias("item"),
-        variant_string(d, "$.page.item_type").alias("item_type"),
-        variant_integral(d, "$.page.during_time").alias("during_time"),
-        variant_string(d, "$.start.entry").alias("entry"),
-        variant_integral(d, "$.start.loading_time").alias("loading_time"),
-        variant_integral(d, "$.start.open_ad_id").alias("open_ad_id"),
-        variant_integral(d, "$.start.open_ad_ms").alias("open_ad_ms"),
-        variant_integral(d, "$.start.open_ad_skip_ms").alias("open_ad_skip_ms"),
-        F.try_variant_get(d, "$.displays", "array<variant>").alias("displays"),
+    judged = checks.withColumn("reason", reason)
+    out = judged.select(
+        *keep,
+        "reason",
+        F.when(F.col("reason").isNull(), F.when(F.col("_has_start"), F.lit("start")).otherwise(F.lit("page"))).alias(
+            "kind"
+        ),
+        *COMMON_TEXT,
+        "is_new_claim",
+        "ts_ms",
+        millis_to_ts(F.col("ts_ms")).alias("ts"),
+        *PAGE_TEXT,
+        "during_time",
+        "entry",
+        *START_LONGS,
+        "displays",
     )
+    return out
 
 
 def dirty_lines(records: DataFrame) -> DataFrame:
