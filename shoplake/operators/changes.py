@@ -41,8 +41,8 @@ def change_envelopes(db_changes: DataFrame) -> DataFrame:
     """
     parts = F.split("topic", r"\.")
     op = F.lower("op")
-    distinct = db_changes if db_changes.isStreaming else db_changes.dropDuplicates(["seq"])
-    return distinct.select(
+    # Parsed before de-duplication, so consumers reuse one shuffled, parsed copy of the feed.
+    envelopes = db_changes.select(
         "seq",
         "commit_time",
         F.element_at(parts, 2).alias("database"),
@@ -51,6 +51,7 @@ def change_envelopes(db_changes: DataFrame) -> DataFrame:
         F.coalesce(json_map(F.col("before")), _empty_map()).alias("before"),
         F.coalesce(json_map(F.col("after")), _empty_map()).alias("after"),
     )
+    return envelopes if envelopes.isStreaming else envelopes.dropDuplicates(["seq"])
 
 
 def table_changes(envelopes: DataFrame, table: str) -> DataFrame:

@@ -44,6 +44,19 @@ def distinct_lines(log_lines: DataFrame) -> DataFrame:
     return log_lines.groupBy("line").agg(first).select("first.log_offset", "first.received_at", "line")
 
 
+def first_of_each_line(records: DataFrame) -> DataFrame:
+    """Parsed records reduced to one per distinct line text, the one with the lowest log_offset.
+
+    Parsing before this exchange means every later consumer of the records
+    reads the shuffled, parsed rows (Spark reuses the identical exchange)
+    instead of parsing the log again.
+    """
+    others = [c for c in records.columns if c != "line"]
+    first = F.min_by(F.struct(*others), F.col("log_offset")).alias("r")
+    return records.groupBy("line").agg(first).select(*[F.col(f"r.{c}").alias(c) for c in others[:2]], "line",
+                                                      *[F.col(f"r.{c}").alias(c) for c in others[2:]])
+
+
 INTEGRAL_JSON = r'^(-?[0-9]+|"-?[0-9]+")$'
 
 
@@ -58,7 +71,7 @@ COMMON_TEXT = ["mid", "uid", "ar", "ch", "vc"]
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Parses distinct lines (log_offset, received_at, line) once into typed record columns.
+    """Parses log lines (log_offset, received_at, line) once into typed record columns.
 
     Adds ``reason`` (null for valid records), ``kind`` ('start' or 'page' for valid
     records), the common fields as text, ``is_new_claim`` (the unrepaired flag),
@@ -218,7 +231,7 @@ class LogTables:
 
     def __init__(self, log_lines: DataFrame):
         self.log_lines = log_lines
-        self.records = parse_records(distinct_lines(log_lines))
+        self.records = first_of_each_line(parse_records(log_lines))
         self.valid = valid_records(self.records)
         self.repaired = repair_new_flag(self.valid)
         self.pages_full = page_records(self.repaired)
