@@ -13,6 +13,9 @@ fan-out over all older versions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -273,17 +276,26 @@ def status_timeline(envelopes: DataFrame, table: str = "order_info") -> DataFram
 class ChangeTables:
     """Envelopes, routing and final dimension state derived from the raw change feed (batch)."""
 
-    def __init__(self, db_changes: DataFrame, route_rules: DataFrame):
+    def __init__(
+        self,
+        db_changes: DataFrame,
+        route_rules: DataFrame,
+        store: Callable[[DataFrame, str], DataFrame] | None = None,
+    ):
         self.db_changes = db_changes
         self.route_rules = route_rules
-        self.envelopes = change_envelopes(db_changes)
+        envelopes = change_envelopes(db_changes)
+        self.envelopes = store(envelopes, "change_envelopes") if store is not None else envelopes
         self.matched = match_rules(self.envelopes, route_rules)
-        self.routed = routed_changes(self.matched)
+        routed = routed_changes(self.matched)
+        self.routed = store(routed, "routed_changes") if store is not None else routed
+        self._store = store
 
     @property
     def unrouted(self) -> DataFrame:
         return unrouted_changes(self.matched)
 
-    @property
+    @cached_property
     def dimension_state(self) -> DataFrame:
-        return upsert_dimensions(dimension_writes(self.routed))
+        state = upsert_dimensions(dimension_writes(self.routed))
+        return self._store(state, "dimension_state") if self._store is not None else state

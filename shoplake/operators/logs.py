@@ -15,6 +15,8 @@ that claim a new visitor, keyed by ``log_offset`` so a hot device cannot skew it
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -229,11 +231,13 @@ def is_entry_page(last_page_id: Column | None = None) -> Column:
 class LogTables:
     """The cleaned behaviour-log tables derived from raw log lines (batch)."""
 
-    def __init__(self, log_lines: DataFrame):
+    def __init__(self, log_lines: DataFrame, store: Callable[[DataFrame, str], DataFrame] | None = None):
         self.log_lines = log_lines
-        self.records = first_of_each_line(parse_records(log_lines))
+        records = first_of_each_line(parse_records(log_lines))
+        self.records = store(records, "log_records") if store is not None else records
         self.valid = valid_records(self.records)
-        self.repaired = repair_new_flag(self.valid)
+        repaired = repair_new_flag(self.valid)
+        self.repaired = store(repaired, "log_repaired") if store is not None else repaired
         self.pages_full = page_records(self.repaired)
 
     @property

@@ -22,6 +22,7 @@ from shoplake.operators import products as pr
 from shoplake.operators import visitors as vs
 from shoplake.operators.changes import ChangeTables
 from shoplake.operators.logs import LogTables
+from shoplake.session import checkpoint_dir, materialise
 from shoplake.sources.tables import read_table
 
 FACT_TABLES = {
@@ -43,11 +44,19 @@ def _in_day(df: DataFrame, ts_col: str, day: str | _dt.date | None) -> DataFrame
 
 
 class Warehouse:
-    """Layer tables over the raw tables in ``base_dir``."""
+    """Layer tables over the raw tables in ``base_dir``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``materialise`` (default: when the session names a shared
+    ``spark.checkpoint.dir``), the parsed log records and the change envelopes
+    are written once as Parquet there and every branch of a job reads them, the
+    way the layered warehouse stores its detail layer; otherwise each branch
+    recomputes them from the raw tables.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, materialise: bool | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.materialise = checkpoint_dir(spark, required=False) is not None if materialise is None else materialise
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -55,11 +64,13 @@ class Warehouse:
     # ------------------------------------------------------------ raw-derived layers
     @cached_property
     def logs(self) -> LogTables:
-        return LogTables(self.table("log_lines"))
+        return LogTables(self.table("log_lines"), store=materialise if self.materialise else None)
 
     @cached_property
     def changes(self) -> ChangeTables:
-        return ChangeTables(self.table("db_changes"), self.table("route_rules"))
+        return ChangeTables(
+            self.table("db_changes"), self.table("route_rules"), store=materialise if self.materialise else None
+        )
 
     @cached_property
     def dimension_state(self) -> DataFrame:
@@ -91,7 +102,8 @@ class Warehouse:
 
     @cached_property
     def order_wide(self) -> DataFrame:
-        return od.enrich_order_lines(self.order_lines_joined, self.provinces, self.users, self.products)
+        wide = od.enrich_order_lines(self.order_lines_joined, self.provinces, self.users, self.products)
+        return materialise(wide, "order_wide") if self.materialise else wide
 
     @cached_property
     def payment_wide(self) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on or benefit from; applied by ``configure`` only where a value is not set yet.
 RECOMMENDED_CONF = {
@@ -39,3 +42,25 @@ def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
     if required:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return None
+
+
+def work_folder(spark: SparkSession, name: str) -> str | None:
+    """A new folder path (not yet created) under the shared checkpoint folder, or None when there is none."""
+    base = checkpoint_dir(spark, required=False)
+    if base is None:
+        return None
+    return os.path.join(base, "shoplake", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet in the shared checkpoint folder and returns a reader of it.
+
+    Used for intermediate layers that several branches of one job read: each
+    branch then scans the columnar copy (with column pruning) instead of
+    recomputing it. Without a shared folder the plan is returned unchanged.
+    """
+    path = work_folder(df.sparkSession, name)
+    if path is None or df.isStreaming:
+        return df
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -59,8 +59,9 @@ def test_visitor_scorecard_matches_ratios(spark, sf001):
 
 
 def test_daily_active_devices_sketch_within_bound(spark, sf001):
-    exact = traffic.daily_active_devices(spark, sf001).toPandas().set_index("day")
-    approx = traffic.approx_daily_active_devices(spark, sf001).toPandas().set_index("day")
+    exact = traffic.daily_active_devices(spark, sf001).toPandas().set_index("day").sort_index()
+    approx = traffic.approx_daily_active_devices(spark, sf001).toPandas().set_index("day").sort_index()
+    assert list(approx.index) == list(exact.index)
     assert (approx.records == exact.records).all()
     assert ((approx.devices - exact.devices).abs() <= 0.03 * exact.devices).all()
     merged = traffic.merged_devices(traffic.daily_device_sketches(spark, sf001)).first().devices
