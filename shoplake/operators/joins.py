@@ -24,3 +24,27 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
 def interval_condition(left_time: Column, right_time: Column, lower: _dt.timedelta, upper: _dt.timedelta) -> Column:
     """left_time + lower <= right_time <= left_time + upper (both bounds included)."""
     return (right_time >= left_time + F.lit(lower)) & (right_time <= left_time + F.lit(upper))
+
+
+def interval_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    left_time: str,
+    right_time: str,
+    lower: _dt.timedelta,
+    upper: _dt.timedelta,
+) -> DataFrame:
+    """Inner join on equal ``keys`` emitting every pair with left.t + lower <= right.t <= left.t + upper.
+
+    The key equality lets Spark hash-partition (or broadcast) the join; the time
+    range is a filter on each key's pairs. Works on streaming DataFrames with
+    watermarks on both time columns (state is then bounded by the range).
+    """
+    lt, rt = left.alias("l"), right.alias("r")
+    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
+    on = cond[0]
+    for c in cond[1:]:
+        on = on & c
+    on = on & interval_condition(F.col(f"l.{left_time}"), F.col(f"r.{right_time}"), lower, upper)
+    return lt.join(rt, on, "inner")

@@ -92,3 +92,37 @@ def test_as_of_dims_match_final_state_when_dims_do_not_change(spark, sf001):
     assert list(asof.index) == list(final.index)
     # Province names never change in the feed, so both lookups agree on them.
     assert (asof.province_name.fillna("") == final.province_name.fillna("")).all()
+
+
+def test_generic_interval_join_bounds(spark):
+    left = spark.createDataFrame([("a", secs(1000))], "id string, t timestamp")
+    right = spark.createDataFrame([("a", secs(s)) for s in (994, 995, 1900, 1901)] + [("b", secs(1000))],
+                                  "id string, t timestamp")
+    from shoplake.operators.joins import interval_join
+
+    # Payments-style range: the right side from 5 s before to 15 min after the left.
+    got = interval_join(left, right, ["id"], "t", "t", dt.timedelta(seconds=-5), dt.timedelta(minutes=15))
+    assert sorted(r[3] for r in got.collect()) == [secs(995).replace(tzinfo=None), secs(1900).replace(tzinfo=None)]
+
+
+def test_live_gmv_stream_upserts_minutes(spark, sf0001, tmp_path):
+    from shoplake.plans.sales import gmv_by_minute
+    from shoplake.streaming.stats_stream import upsert_minutes
+
+    ow = jobs.order_wide(spark, sf0001).filter("create_time is not null")
+    src = tmp_path / "ow"
+    ow.orderBy("create_time").repartition(3).write.parquet(str(src))
+    stream = spark.readStream.schema(ow.schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+    out = tmp_path / "minutes"
+    q = (gmv_by_minute(stream).writeStream.outputMode("update")
+         .foreachBatch(upsert_minutes(lambda b: str(out / f"batch_id={b}")))
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    written = spark.read.parquet(str(out))
+    latest = written.withColumn("_r", F.row_number().over(Window.partitionBy("stt").orderBy(F.col("batch_id").desc()))) \
+        .filter("_r = 1").select("stt", "edt", "amount", "lines", "orders")
+    batch = gmv_by_minute(ow)
+    assert latest.exceptAll(batch).count() == 0 and batch.exceptAll(latest).count() == 0
