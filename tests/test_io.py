@@ -88,3 +88,24 @@ def test_session_bounces_equal_sequence_bounces(spark, sf001, tmp_path):
     q.awaitTermination()
     assert set(r.log_offset for r in spark.read.parquet(out).collect()) == batch
 
+
+
+def test_daily_unique_visit_stream_equals_batch(spark, sf001, tmp_path):
+    pages = Warehouse(spark, sf001).pages.select(
+        "log_offset", "mid", "ts", "ar", "ch", "vc", "is_new", "page_id", "last_page_id"
+    )
+    batch = jobs.unique_visits(spark, sf001)
+    assert visits_stream.unique_visits_by_day(pages).exceptAll(batch).count() == 0
+    src = tmp_path / "pages"
+    pages.orderBy("ts").coalesce(1).write.parquet(str(src))
+    spark.createDataFrame([(-1, "zz", "2100-01-01 00:00:00")], "log_offset bigint, mid string, ts string") \
+        .selectExpr("log_offset", "mid", "cast(ts as timestamp) as ts", *[f"cast(null as string) as {c}" for c in
+                    ["ar", "ch", "vc", "is_new", "page_id"]], "'' as last_page_id") \
+        .write.mode("append").parquet(str(src))
+    stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+    out = str(tmp_path / "uv")
+    q = (visits_stream.unique_visits_by_day(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ck")).outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = spark.read.parquet(out).select(*batch.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
