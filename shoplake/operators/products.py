@@ -92,6 +92,31 @@ def distinct_count(col: str, streaming: bool) -> Column:
     return F.size(F.collect_set(col)) if streaming else F.count_distinct(col)
 
 
+def _distinct_orders(measures: DataFrame, w: Column) -> DataFrame:
+    """Per window and SKU, distinct order ids of order, payment and refund rows (batch).
+
+    Only rows carrying an order id enter this branch; ids are de-duplicated per
+    (window, SKU, kind) by a partial aggregation, then counted per kind. This
+    replaces the Expand that several exact distinct counts would apply to every
+    measure row.
+    """
+    kinds = list(ORDER_SETS.items())
+    tagged = measures.select(
+        w.alias("w"),
+        "sku_id",
+        F.explode(
+            F.filter(
+                F.array(*[F.struct(F.lit(i).alias("k"), F.col(oid).alias("oid")) for i, (_, oid) in enumerate(kinds)]),
+                lambda x: x["oid"].isNotNull(),
+            )
+        ).alias("x"),
+    )
+    distinct = tagged.select("w", "sku_id", F.col("x.k").alias("k"), F.col("x.oid").alias("oid")).distinct()
+    return distinct.groupBy("w", "sku_id").agg(
+        *[F.sum(F.when(F.col("k") == i, 1).otherwise(0)).cast("bigint").alias(name) for i, (name, _) in enumerate(kinds)]
+    )
+
+
 def product_stats(measures: DataFrame, products: DataFrame | None, window: str = STATS_WINDOW) -> DataFrame:
     """Per tumbling window and SKU: sums of the measures (absent = 0), distinct order counts, earliest ts,
     then product attributes by a left lookup after aggregation."""
@@ -99,9 +124,15 @@ def product_stats(measures: DataFrame, products: DataFrame | None, window: str =
     w = F.window("ts", window)
     aggs = [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in COUNT_MEASURES]
     aggs += [F.coalesce(F.sum(m), F.lit(0)).cast(MONEY_SUM).alias(m) for m in AMOUNT_MEASURES]
-    aggs += [distinct_count(oid, streaming).cast("bigint").alias(name) for name, oid in ORDER_SETS.items()]
     aggs.append(F.min("ts").alias("ts"))
-    stats = measures.groupBy(w.alias("w"), "sku_id").agg(*aggs).select(
+    if streaming:
+        aggs += [distinct_count(oid, True).cast("bigint").alias(name) for name, oid in ORDER_SETS.items()]
+        grouped = measures.groupBy(w.alias("w"), "sku_id").agg(*aggs)
+    else:
+        sums = measures.groupBy(w.alias("w"), "sku_id").agg(*aggs)
+        counts = _distinct_orders(measures, w)
+        grouped = sums.join(counts, ["w", "sku_id"], "left").fillna(0, list(ORDER_SETS))
+    stats = grouped.select(
         F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "sku_id",
         *COUNT_MEASURES, *AMOUNT_MEASURES, *ORDER_SETS.keys(), "ts",
     )
