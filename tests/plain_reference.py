@@ -137,3 +137,52 @@ def tokens(phrase: str, terms: set[str]) -> list[tuple[int, str]]:
                         covered[k] = True
         out += [(base + i, ch) for i, ch in enumerate(run) if not covered[i]]
     return sorted(out)
+
+
+def _image(text_value):
+    if not isinstance(text_value, str):
+        return {}
+    try:
+        doc = json.loads(text_value)
+    except ValueError:
+        return {}
+    return {k: text(v) for k, v in doc.items()} if isinstance(doc, dict) else {}
+
+
+def route(changes: pd.DataFrame, rules: pd.DataFrame):
+    """(routed rows, unrouted seqs): routing of non-delete changes by the live rule version."""
+    env = changes.drop_duplicates("seq")
+    rule_rows = sorted(rules.itertuples(), key=lambda r: (r.commit_time, r.seq))
+    routed, unrouted = [], []
+    for c in env.itertuples():
+        op = c.op.lower()
+        kind = "insert" if op in ("create", "read") else op
+        if kind == "delete":
+            continue
+        table = c.topic.split(".")[2]
+        live = None
+        for r in rule_rows:
+            if r.source_table == table and r.operate_type == kind and r.commit_time <= c.commit_time:
+                live = r
+        if live is None or live.op == "DELETE":
+            unrouted.append(c.seq)
+            continue
+        if live.sink_type not in ("kafka", "hbase"):
+            continue
+        listed = live.sink_columns.split(",")
+        data = {k: v for k, v in _image(c.after).items() if k in listed}
+        routed.append({"seq": c.seq, "sink_type": live.sink_type, "sink_table": live.sink_table,
+                       "sink_pk": live.sink_pk, "data": data})
+    return routed, unrouted
+
+
+def dimension_state(routed) -> dict:
+    state = {}
+    for r in sorted((r for r in routed if r["sink_type"] == "hbase"), key=lambda r: r["seq"]):
+        key = r["data"].get(r["sink_pk"] or "id")
+        if key is None:
+            continue
+        row = state.setdefault((r["sink_table"], key), [{}, None])
+        row[0].update(r["data"])
+        row[1] = r["seq"]
+    return state

@@ -7,6 +7,7 @@ import json
 import os
 
 import pandas as pd
+import pytest
 
 from shoplake.operators import changes as ch
 from shoplake.plans import jobs
@@ -153,3 +154,43 @@ def test_dim_schemas_from_first_rule(spark, sf001):
     tm = got[got.sink_table == "dim_base_trademark"].sort_values("position")
     assert tm.column_name.tolist() == ["id", "tm_name", "logo_url"]
     assert tm.is_pk.tolist() == [True, False, False]
+
+
+def _numbers_equal(a, b):
+    if a == b:
+        return True
+    try:
+        return float(a) == float(b)
+    except (TypeError, ValueError):
+        return False
+
+
+def _maps_equal(a: dict, b: dict) -> bool:
+    return set(a) == set(b) and all(
+        (a[k] is None and b[k] is None) or (a[k] is not None and b[k] is not None and _numbers_equal(a[k], b[k]))
+        for k in a
+    )
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_routing_and_dimensions_match_reference(spark, data_root, folder):
+    from tests import plain_reference as ref
+
+    base = os.path.join(data_root, folder)
+    changes = pd.read_parquet(os.path.join(base, "db_changes.parquet"))
+    rules = pd.read_parquet(os.path.join(base, "route_rules.parquet"))
+    routed, unrouted = ref.route(changes, rules)
+    got = {r.seq: r for r in jobs.change_routing(spark, base).collect()}
+    assert set(got) == {r["seq"] for r in routed}
+    for r in routed:
+        g = got[r["seq"]]
+        assert (g.sink_type, g.sink_table) == (r["sink_type"], r["sink_table"])
+        assert _maps_equal(dict(g.data), r["data"])
+    assert sorted(r.seq for r in jobs.unrouted_changes(spark, base).collect()) == sorted(unrouted)
+    state = ref.dimension_state(routed)
+    got_state = {(r.sink_table, r.id): (dict(r.data), r.last_seq) for r in jobs.dim_upsert(spark, base).collect()}
+    assert set(got_state) == set(state)
+    for key, (data, last_seq) in state.items():
+        assert got_state[key][1] == last_seq
+        assert _maps_equal(got_state[key][0], data)
