@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# Largest epoch-millisecond magnitude a TIMESTAMP (microseconds in a BIGINT) can hold.
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
 def millis_to_ts(millis: Column) -> Column:
-    """TIMESTAMP from epoch milliseconds."""
-    return F.timestamp_millis(millis)
+    """TIMESTAMP from epoch milliseconds; null when the value is outside the TIMESTAMP range."""
+    return F.when(F.abs(millis) <= MAX_TIMESTAMP_MS, F.timestamp_millis(millis))
 
 
 def utc_date(ts: Column) -> Column:
@@ -38,7 +40,7 @@ def utc_hour_text(ts: Column) -> Column:
 
 def age_in_years(birth_epoch_days: Column, as_of: _dt.date) -> Column:
     """Whole 365-day years from a birthday (epoch days) to ``as_of``."""
-    days = F.datediff(F.lit(as_of), F.date_from_unix_date(birth_epoch_days.cast("int")))
+    days = F.datediff(F.lit(as_of), F.date_from_unix_date(birth_epoch_days.try_cast("int")))
     return F.floor(days / 365).cast("int")
 
 

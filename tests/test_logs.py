@@ -125,3 +125,12 @@ def test_start_record_with_displays_gives_no_page_rows(spark):
     assert t.start_log.count() == 1
     assert t.page_log.count() == 0
     assert t.display_log.count() == 0
+
+
+def test_out_of_range_times_do_not_fail(spark):
+    import json
+
+    # A made-up record whose integral ts lies beyond the TIMESTAMP range.
+    doc = {"common": {"mid": "m"}, "ts": 9223372036854775807, "page": {"page_id": "home"}}
+    got = LogTables(lines_df(spark, [json.dumps(doc)])).page_log.collect()
+    assert len(got) == 1 and got[0].ts is None
