@@ -43,13 +43,3 @@ def variant_integral(value: Column, path: str = "$") -> Column:
         F.to_json(v)
     )
     return integral_text(raw)
-
-
-def is_variant_string(value: Column) -> Column:
-    """True when the VARIANT holds a JSON string."""
-    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
-
-
-def is_variant_object(value: Column) -> Column:
-    """True when the VARIANT holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))

@@ -40,12 +40,6 @@ DISPLAY_LOG_COLUMNS = [
 ]
 
 
-def distinct_lines(log_lines: DataFrame) -> DataFrame:
-    """One row per distinct line text, at its lowest log_offset (with that row's received_at)."""
-    first = F.min(F.struct("log_offset", "received_at")).alias("first")
-    return log_lines.groupBy("line").agg(first).select("first.log_offset", "first.received_at", "line")
-
-
 def first_of_each_line(records: DataFrame) -> DataFrame:
     """Parsed records reduced to one per distinct line text, the one with the lowest log_offset.
 
