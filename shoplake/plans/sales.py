@@ -202,20 +202,37 @@ def refund_rate_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
 CART_CONVERSION_WINDOW = _dt.timedelta(hours=24)
 
 
-def cart_abandonment(spark: SparkSession, base_dir: str, within: _dt.timedelta = CART_CONVERSION_WINDOW) -> DataFrame:
-    """Per UTC day of cart adds: carts, and those followed by an order of the same SKU by the same user within a day."""
+def cart_abandonment(spark: SparkSession, base_dir: str, within: _dt.timedelta = CART_CONVERSION_WINDOW,
+                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Per UTC day of cart adds: carts, and those followed by an order of the same SKU by the same user within a day.
+
+    For each cart, the user's first order line of that SKU at or after the cart
+    is found by walking the (user, SKU) sequence backwards in time and carrying
+    the latest order seen; the cart converted when that order is within the
+    window. No cart is paired with more than one order, and hot (user, SKU)
+    keys are spread by time buckets.
+    """
     w = Warehouse(spark, base_dir)
-    carts = w.fact("carts").select("id", "user_id", "sku_id", "create_time").alias("c")
-    ow = w.order_wide.select("user_id", "sku_id", "create_time").alias("o")
-    cond = (
-        (F.col("o.user_id") == F.col("c.user_id")) & (F.col("o.sku_id") == F.col("c.sku_id"))
-        & (F.col("o.create_time") >= F.col("c.create_time"))
-        & (F.col("o.create_time") <= F.col("c.create_time") + F.lit(within))
-    )
-    converted = carts.join(ow, cond, "left_semi").select(F.col("id"), F.col("create_time")).withColumn("conv", F.lit(1))
-    all_carts = carts.select("id", "create_time").withColumn("conv", F.lit(0))
-    flagged = all_carts.unionByName(converted).groupBy("id", "create_time").agg(F.max("conv").alias("conv"))
-    agg = flagged.filter(F.col("create_time").isNotNull()).groupBy(utc_date(F.col("create_time")).alias("day")).agg(
+    carts = w.fact("carts").filter(F.col("create_time").isNotNull()).select(
+        "user_id", "sku_id", F.col("create_time").alias("t"), F.lit(1).alias("kind"), F.col("id").alias("cart_id"),
+        F.lit(None).cast("timestamp").alias("order_time"),
+    )
+    orders = w.order_wide.filter(
+        F.col("create_time").isNotNull() & F.col("user_id").isNotNull() & F.col("sku_id").isNotNull()
+    ).select(
+        "user_id", "sku_id", F.col("create_time").alias("t"), F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("cart_id"), F.col("create_time").alias("order_time"),
+    )
+    # Descending time; at equal times orders come first, so an order at the cart's instant counts.
+    seq = carts.unionByName(orders).withColumn("_back", -F.unix_millis("t"))
+    walked = carry_forward(
+        seq, ["user_id", "sku_id"], ["_back", "kind"], "order_time", F.floor(F.col("_back") / bucket_ms),
+        name="next_order",
+    )
+    keyed = F.col("user_id").isNotNull() & F.col("sku_id").isNotNull()
+    in_time = F.col("next_order").isNotNull() & (F.col("next_order") <= F.col("t") + F.lit(within))
+    rows = walked.filter(F.col("kind") == 1).select("cart_id", "t", (keyed & in_time).cast("int").alias("conv"))
+    agg = rows.groupBy(utc_date(F.col("t")).alias("day")).agg(
         F.count(F.lit(1)).alias("carts"), F.sum("conv").cast("bigint").alias("converted")
     )
     return agg.select("day", "carts", "converted", (F.col("carts") - F.col("converted")).alias("abandoned"),

@@ -126,3 +126,25 @@ def test_live_gmv_stream_upserts_minutes(spark, sf0001, tmp_path):
         .filter("_r = 1").select("stt", "edt", "amount", "lines", "orders")
     batch = gmv_by_minute(ow)
     assert latest.exceptAll(batch).count() == 0 and batch.exceptAll(latest).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cart_conversion_matches_pair_scan(spark, data_root, folder):
+    import os
+
+    base = os.path.join(data_root, folder)
+    w = Warehouse(spark, base)
+    carts = w.fact("carts").filter("create_time is not null").toPandas()
+    orders = w.order_wide.select("user_id", "sku_id", "create_time").toPandas()
+    by_key = {}
+    for o in orders.itertuples():
+        by_key.setdefault((o.user_id, o.sku_id), []).append(o.create_time)
+    expected = {}
+    for c in carts.itertuples():
+        times = by_key.get((c.user_id, c.sku_id), []) if c.user_id == c.user_id and c.sku_id == c.sku_id else []
+        conv = any(c.create_time <= t <= c.create_time + dt.timedelta(hours=24) for t in times)
+        day = c.create_time.date()
+        n, k = expected.get(day, (0, 0))
+        expected[day] = (n + 1, k + int(conv))
+    got = {r.day: (r.carts, r.converted) for r in sales.cart_abandonment(spark, base).collect()}
+    assert got == expected
