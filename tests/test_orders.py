@@ -148,3 +148,23 @@ def test_cart_conversion_matches_pair_scan(spark, data_root, folder):
         expected[day] = (n + 1, k + int(conv))
     got = {r.day: (r.carts, r.converted) for r in sales.cart_abandonment(spark, base).collect()}
     assert got == expected
+
+
+def test_channel_attribution_matches_as_of_scan(spark, sf001):
+    w = Warehouse(spark, sf001)
+    pages = w.pages.select("uid", "ts", "log_offset", "ch").toPandas().sort_values(["ts", "log_offset"])
+    orders = w.fact("orders").select("id", "user_id", "create_time", "total_amount").toPandas()
+    by_user = {}
+    for p in pages.itertuples():
+        by_user.setdefault(p.uid, []).append((p.ts, p.ch))
+    expected = {}
+    for o in orders.itertuples():
+        ch = None
+        if o.user_id == o.user_id and o.create_time is not None:
+            for ts, c in by_user.get(str(int(o.user_id)), []):
+                if ts <= o.create_time:
+                    ch = c
+        n, amount = expected.get(ch, (0, 0))
+        expected[ch] = (n + 1, amount + (o.total_amount or 0))
+    got = {r.ch: (r.orders, r.amount) for r in sales.channel_attribution(spark, sf001).collect()}
+    assert got == expected
