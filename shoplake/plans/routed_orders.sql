@@ -28,6 +28,7 @@ orders AS (
 ),
 payments AS (
     SELECT
+        CASE WHEN list_contains(listed, 'id') THEN TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) END AS id,
         CASE WHEN list_contains(listed, 'order_id') THEN TRY_CAST(json_extract_string(after, '$.order_id') AS BIGINT) END AS order_id,
         CASE WHEN list_contains(listed, 'create_time') THEN epoch_ms(TRY_CAST(json_extract_string(after, '$.create_time') AS BIGINT)) END AS create_time
     FROM facts WHERE sink_table = 'dwd_payment_info'
@@ -41,7 +42,7 @@ order_lines AS (
     FROM facts WHERE sink_table = 'dwd_order_detail'
 ),
 joined_lines AS (
-    SELECT l.id AS detail_id, l.split_total_amount, o.create_time
+    SELECT l.id AS detail_id, l.order_id, l.split_total_amount, o.create_time
     FROM orders o JOIN order_lines l ON l.order_id = o.id
         AND l.create_time BETWEEN o.create_time - INTERVAL 5 SECOND AND o.create_time + INTERVAL 5 SECOND
 )
