@@ -17,7 +17,12 @@ typed AS (
         CASE WHEN ok THEN json_type(line, '$.page') END AS page_type,
         CASE WHEN ok THEN json_extract_string(line, '$.common.is_new') END AS is_new_claim,
         CASE WHEN ok THEN json_extract_string(line, '$.page.page_id') END AS page_id,
-        CASE WHEN ok THEN json_extract_string(line, '$.page.last_page_id') END AS last_page_id
+        CASE WHEN ok THEN json_extract_string(line, '$.page.last_page_id') END AS last_page_id,
+        CASE WHEN ok THEN json_extract_string(line, '$.common.ar') END AS ar,
+        CASE WHEN ok THEN json_extract_string(line, '$.common.ch') END AS ch,
+        CASE WHEN ok THEN json_extract_string(line, '$.common.vc') END AS vc,
+        CASE WHEN ok THEN json_type(line, '$.page.during_time') END AS during_type,
+        CASE WHEN ok THEN json_extract_string(line, '$.page.during_time') END AS during_text
     FROM (SELECT *, json_valid(line) AS ok FROM first_lines)
 ),
 flagged AS (
@@ -30,10 +35,29 @@ flagged AS (
     FROM typed
 ),
 records AS (
-    SELECT log_offset, received_at, mid, ts_ms, is_new_claim, page_id, last_page_id,
+    SELECT log_offset, received_at, mid, ts_ms, is_new_claim, page_id, last_page_id, ar, ch, vc,
+        CASE
+            WHEN during_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(during_text AS BIGINT)
+            WHEN during_type = 'VARCHAR' AND regexp_full_match(during_text, '-?[0-9]+') THEN TRY_CAST(during_text AS BIGINT)
+        END AS during_time,
         CASE WHEN has_start THEN 'start' ELSE 'page' END AS kind,
-        CAST(epoch_ms(ts_ms) AS DATE) AS day
+        CAST(epoch_ms(ts_ms) AS DATE) AS day,
+        epoch_ms(ts_ms) AS ts
     FROM flagged
     WHERE doc_type = 'OBJECT' AND mid_type = 'VARCHAR' AND mid <> '' AND ts_ms IS NOT NULL
         AND (has_start OR page_type = 'OBJECT')
+),
+first_claims AS (
+    SELECT log_offset FROM (
+        SELECT log_offset, row_number() OVER (PARTITION BY mid ORDER BY ts_ms, log_offset) AS rn
+        FROM records WHERE is_new_claim = '1'
+    ) WHERE rn = 1
+),
+pages AS (
+    SELECT r.*,
+        CASE WHEN r.is_new_claim = '1' THEN CASE WHEN f.log_offset IS NULL THEN '0' ELSE '1' END
+             ELSE r.is_new_claim END AS is_new,
+        coalesce(r.last_page_id, '') = '' AS is_entry
+    FROM records r LEFT JOIN first_claims f USING (log_offset)
+    WHERE r.kind = 'page'
 )
