@@ -22,7 +22,10 @@ typed AS (
         CASE WHEN ok THEN json_extract_string(line, '$.common.ch') END AS ch,
         CASE WHEN ok THEN json_extract_string(line, '$.common.vc') END AS vc,
         CASE WHEN ok THEN json_type(line, '$.page.during_time') END AS during_type,
-        CASE WHEN ok THEN json_extract_string(line, '$.page.during_time') END AS during_text
+        CASE WHEN ok THEN json_extract_string(line, '$.page.during_time') END AS during_text,
+        CASE WHEN ok THEN json_extract_string(line, '$.common.uid') END AS uid,
+        CASE WHEN ok THEN json_extract_string(line, '$.page.item') END AS item,
+        CASE WHEN ok THEN json_extract_string(line, '$.page.item_type') END AS item_type
     FROM (SELECT *, json_valid(line) AS ok FROM first_lines)
 ),
 flagged AS (
@@ -35,7 +38,7 @@ flagged AS (
     FROM typed
 ),
 records AS (
-    SELECT log_offset, received_at, mid, ts_ms, is_new_claim, page_id, last_page_id, ar, ch, vc,
+    SELECT log_offset, received_at, mid, ts_ms, is_new_claim, page_id, last_page_id, ar, ch, vc, uid, item, item_type,
         CASE
             WHEN during_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(during_text AS BIGINT)
             WHEN during_type = 'VARCHAR' AND regexp_full_match(during_text, '-?[0-9]+') THEN TRY_CAST(during_text AS BIGINT)
