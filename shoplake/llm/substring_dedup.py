@@ -149,7 +149,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text", target)
     marks = repeats(documents.where("doc_id IS NOT NULL"), window, buckets)
 
-    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+    def cut(rows: pa.Table) -> pa.Table:
+        marked = rows["docs"].is_valid()
+        marks, texts = rows.filter(marked), rows.filter(pa.compute.invert(marked))
         docs = [np.cumsum(from_planes(d, 8)).view(np.int64) for d in marks["docs"].to_pylist()]
         starts = [from_planes(s, 4).astype(np.int64) for s in marks["starts"].to_pylist()]
         docs, starts = (np.concatenate(a) if a else np.zeros(0, dtype=np.int64) for a in (docs, starts))
@@ -158,7 +160,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         ids, bodies = texts["doc_id"].to_pylist(), texts["text"].to_pylist()
         seen: dict[int | None, str | None] = {None: None}
         clashing = {i for i, body in zip(ids, bodies, strict=True) if seen.setdefault(i, body) != body} | {None}
-        rows = []
+        result = []
         for i, body in zip(ids, bodies, strict=True):
             words = (body or "").encode("utf-8", "surrogatepass").split()
             kept = words
@@ -167,14 +169,12 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 np.add.at(depth, repeated[i], 1)
                 np.add.at(depth, repeated[i] + window, -1)
                 kept = list(compress(words, np.cumsum(depth)[:-1] == 0))
-            rows.append((i, b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), len(words) - len(kept)))
+            result.append((i, b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), len(words) - len(kept)))
         schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
-        return pa.Table.from_batches([_table(rows, schema)])
+        return pa.Table.from_batches([_table(result, schema)])
 
-    return (
-        documents.groupBy("target").cogroup(marks.groupBy("target"))
-        .applyInArrow(cut, "doc_id bigint, text string, n_words bigint, n_removed bigint")
-    )
+    together = documents.unionByName(marks, allowMissingColumns=True)
+    return together.groupBy("target").applyInArrow(cut, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 
 
 def repeat_report(spark: SparkSession, base_dir: str) -> DataFrame:
