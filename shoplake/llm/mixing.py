@@ -77,30 +77,34 @@ def _thresholds(rows: DataFrame, wanted: dict[str | None, float]) -> dict[str |
     return found
 
 
-def mix(rows: DataFrame, targets: dict[str | None, float], sizes: dict[str | None, int]) -> DataFrame:
-    """Adds ``copies``: how often the mix takes each row of (doc_id, source, size, hash); other columns pass through.
+def mix_plan(rows: DataFrame) -> DataFrame:
+    """What the mix takes of each source of (source, size, hash): one row for each, small enough to broadcast.
 
-    Every source comes within half a document of its target. Documents without words may be taken or
-    not; rows that repeat a doc_id are taken alike. Null is a source of its own.
+    Columns: _source, source_size, target, _whole (times that every document is taken) and the hash up to
+    which documents are taken once more. Every source comes within half a document of its target. Null is a
+    source of its own.
     """
+    sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    targets = source_targets(list(sizes.items()))
     whole = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in targets}
     edges = _thresholds(rows, {s: targets[s] - whole[s] * sizes[s] for s in targets})
-    plan = rows.sparkSession.createDataFrame(
-        [(s, whole[s], *edges[s], float(targets[s]), int(sizes[s])) for s in targets],
-        "plan_source string, whole int, edge bigint, take_edge boolean, target double, source_size bigint",
-    )
-    taken = (F.col("hash") < F.col("edge")) | (F.col("take_edge") & (F.col("hash") == F.col("edge")))
-    return (
-        rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source")))
-        .withColumn("copies", F.col("whole") + taken.cast("int"))
-        .drop("plan_source", "whole", "edge", "take_edge")
+    return rows.sparkSession.createDataFrame(
+        [(s, int(sizes[s]), float(targets[s]), whole[s], *edges[s]) for s in targets],
+        "_source string, source_size bigint, target double, _whole int, _edge bigint, _take_edge boolean",
     )
 
 
-def plan_mix(rows: DataFrame) -> tuple[dict[str | None, float], dict[str | None, int]]:
-    """Targets and sizes of the sources of ``rows``; the driver gets one row for each source."""
-    sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    return source_targets(list(sizes.items())), sizes
+def copies(plan: DataFrame, rows: DataFrame) -> DataFrame:
+    """Joins rows (source, hash) with the plan and adds ``copies``, how often each is taken; other columns pass through.
+
+    Documents without words may be taken or not; rows that repeat a doc_id are taken alike.
+    """
+    taken = (F.col("hash") < F.col("_edge")) | (F.col("_take_edge") & (F.col("hash") == F.col("_edge")))
+    return (
+        rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("copies", F.col("_whole") + taken.cast("int"))
+        .drop("_source", "_whole", "_edge", "_take_edge")
+    )
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -109,13 +113,21 @@ def word_count(text: str = "text") -> F.Column:
 
 
 def mix_rows(documents: DataFrame) -> DataFrame:
-    """The narrow rows that ``mix`` works on; the hash of the id decides, so copies of a text spread evenly."""
+    """The narrow rows that a plan is made from; the hash of the id decides, so copies of a text spread evenly."""
     return documents.select("doc_id", "source", word_count().alias("size"), F.xxhash64("doc_id").alias("hash"))
 
 
+def mixed(documents: DataFrame) -> DataFrame:
+    """The documents that the mix takes, with all their columns; one taken twice gives two rows."""
+    plan = mix_plan(materialise(mix_rows(documents), "mix-rows"))
+    rows = documents.select(F.struct("*").alias("document"), "source", F.xxhash64("doc_id").alias("hash"))
+    repeated = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return copies(plan, rows).where("copies > 0").select("document", repeated).select("document.*")
+
+
 def mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with the size and target of its source."""
     rows = materialise(mix_rows(read_table(spark, base_dir, "documents")), "mix-rows")
-    return mix(rows, *plan_mix(rows)).select(
+    return copies(mix_plan(rows), rows).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )

@@ -34,15 +34,23 @@ def test_report(spark, tmp_path):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_report(spark, base).collect()))
 
 
-def test_smaller_target_takes_a_subset(spark):
+def test_smaller_target_takes_a_subset(spark, monkeypatch):
     rows = mixing.mix_rows(documents(spark, [prose(i, 20) for i in range(300)])).cache()
-    taken = [
-        {r.doc_id for r in mixing.mix(rows, {"a": want}, {"a": 6000}).where("copies > 0").collect()}
-        for want in (700.0, 2500.0)
-    ]
+    taken = []
+    for want in (700.0, 2500.0):
+        monkeypatch.setattr(mixing, "source_targets", lambda sizes, want=want: {"a": want})
+        taken.append({r.doc_id for r in mixing.copies(mixing.mix_plan(rows), rows).where("copies > 0").collect()})
     assert taken[0] < taken[1]
     assert [len(t) * 20 for t in taken] == [700, 2500]
 
 
+def test_mixed_repeats_rows_and_keeps_columns(spark):
+    rows = documents(spark, [prose(i, 20) for i in range(100)], source=["a"] * 50 + ["b"] * 50).withColumnRenamed("n_chars", "target")
+    found = mixing.mixed(rows)
+    assert found.columns == rows.columns
+    # 1.5 * 2000 words by 3:1 are 2250 and 750; "a" stops at 2000, so "b" gets 1000.
+    assert [r["count"] for r in found.groupBy("source").count().orderBy("source").collect()] == [100, 50]
+
+
 def test_empty_table(spark, tmp_path):
     assert mixing.mix_report(spark, stored(documents(spark, []), tmp_path)).count() == 0
