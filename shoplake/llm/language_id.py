@@ -24,8 +24,9 @@ from shoplake.sources.tables import read_table
 ORDER = 4
 # About so many labelled documents of each language are counted, and a fifth as many set the limits for rejection.
 TRAIN_DOCUMENTS = 2000
-# Characters scored at once.
-BLOCK_CHARS = 1 << 20
+# Texts turned into codes at once, and characters scored at once.
+TEXTS_AT_ONCE = 256
+BLOCK_CHARS = 1 << 19
 EDGE, SPACE = 1, 32
 # Bits by which a text may exceed the worst labelled text before it is rejected.
 MARGIN_BITS = 1.0
@@ -182,7 +183,7 @@ def _kneser_ney(counts: list[pd.DataFrame], languages: list[str]) -> LanguageMod
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         frame = batch.to_pandas()
-        for lang, texts in frame.groupby("lang")["text"]:
+        for (lang, _), texts in frame.groupby(["lang", frame.index // TEXTS_AT_ONCE])["text"]:
             codes, _ = text_codes(texts.tolist())
             keys, n = np.unique(ngram_keys(codes, ORDER)[codes != EDGE], return_counts=True)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "key": keys.view(np.int64), "n": n})
@@ -230,7 +231,8 @@ def identify(models: LanguageModels):
 
     @F.pandas_udf(RESULT)
     def found(texts: pd.Series) -> pd.DataFrame:
-        parts = [models.identify(texts.iloc[i : i + 256].tolist()) for i in range(0, len(texts), 256)]
+        cuts = range(0, len(texts), TEXTS_AT_ONCE)
+        parts = [models.identify(texts.iloc[i : i + TEXTS_AT_ONCE].tolist()) for i in cuts]
         return pd.concat(parts, ignore_index=True) if parts else models.identify([])
 
     return found

@@ -188,7 +188,7 @@ def train(texts: DataFrame, buckets: int | None = None) -> BigramModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
         for batch in batches:
-            for _, pack in packs(batch.column(0).to_pylist(), lower=True, most=COUNT_BYTES):
+            for _, pack in packs(batch.column(0), lower=True, most=COUNT_BYTES):
                 found, before, _ = tokens(pack)
                 for kind, keys in ((WORDS, found), (PAIRS, pair_keys(before, found))):
                     keys, n = np.unique(keys, return_counts=True)
@@ -239,7 +239,7 @@ def score(documents: DataFrame, model: BigramModel) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for first, pack in packs(batch.column(1).to_pylist(), lower=True):
+            for first, pack in packs(batch.column(1), lower=True):
                 columns = [ids.slice(first, len(pack)), *(pa.array(c) for c in model.score(pack))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 

@@ -79,7 +79,7 @@ def points(documents: DataFrame) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, pack in packs(batch.column(1).to_pylist(), lower=True):
+            for first, pack in packs(batch.column(1), lower=True):
                 _, sizes, digest = shingle_sets(pack)
                 found = pa.array(digest.view(np.int64), mask=sizes == 0)
                 yield pa.RecordBatch.from_arrays(
@@ -96,7 +96,7 @@ def region_keys(documents: DataFrame, buckets: int) -> DataFrame:
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, pack in packs(batch.column(0).to_pylist(), lower=True, most=8 << 20):
+            for _, pack in packs(batch.column(0), lower=True, most=8 << 20):
                 keys, sizes, digests = shingle_sets(pack)
                 rank = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 once = np.zeros(len(pack), dtype=bool)
@@ -275,7 +275,7 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column(1).to_numpy()
-            for first, pack in packs(batch.column(2).to_pylist(), lower=True):
+            for first, pack in packs(batch.column(2), lower=True):
                 keys, sizes, digests = shingle_sets(pack)
                 rows = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), keys.view(np.int64))
                 part = slice(first, first + len(pack))

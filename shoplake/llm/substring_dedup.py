@@ -75,7 +75,7 @@ def repeats(documents: DataFrame, window: int, buckets: int) -> DataFrame:
         for batch in batches:
             batch = batch.take(pa.compute.array_sort_indices(batch.column(0)))
             ids, where = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            for first, pack in packs(batch.column(1).to_pylist(), lower=False, most=PACK_BYTES):
+            for first, pack in packs(batch.column(1), lower=False, most=PACK_BYTES):
                 words, lengths = word_hashes(pack)
                 docs, targets = ids[first : first + len(pack)], where[first : first + len(pack)]
                 doc = np.repeat(np.arange(len(pack)), lengths)

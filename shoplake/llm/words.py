@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # Bytes hashed at once; longer texts are cut at white space.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -24,7 +25,7 @@ def scramble(keys: np.ndarray) -> np.ndarray:
 
 def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE ** i and its inverse modulo 2 ** 64 for i below ``length``."""
-    size = 1 << max(16, int(length).bit_length())
+    size = 1 << max(16, int(length - 1).bit_length())
     if size not in _powers:
         _powers.clear()
         inverse = pow(BASE, -1, 1 << 64)
@@ -71,14 +72,15 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), bounds))
 
 
-def packs(texts: list[str | None], lower: bool, most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def packs(texts: pa.Array, lower: bool, most: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:
     """Groups neighbouring texts into lists of about ``most`` bytes, each with the place of its first text.
 
-    Null counts as the empty text; ``lower`` turns A-Z into lower case.
+    Null counts as the empty text; ``lower`` turns A-Z into lower case. Texts become Python objects only
+    as they are needed.
     """
     pack, size, first = [], 0, 0
-    for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "surrogatepass")
+    for i in range(len(texts)):
+        data = (texts[i].as_py() or "").encode("utf-8", "surrogatepass")
         pack.append(data.lower() if lower else data)
         size += len(data)
         if size >= most:
