@@ -26,6 +26,7 @@ from shoplake.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 75  # shared shingles that link two documents, in percent of their union
 REGION_POINTS = 4096  # points that one task joins
+PACK_BYTES = 3 << 20  # text whose shingles one task sorts together
 
 
 def _overlap(sizes: np.ndarray) -> np.ndarray:
@@ -96,7 +97,7 @@ def region_keys(documents: DataFrame, buckets: int) -> DataFrame:
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, pack in packs(batch.column(0), lower=True, most=8 << 20):
+            for _, pack in packs(batch.column(0), lower=True, most=PACK_BYTES):
                 keys, sizes, digests = shingle_sets(pack)
                 rank = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 once = np.zeros(len(pack), dtype=bool)
