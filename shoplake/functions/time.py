@@ -15,7 +15,7 @@ MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 def millis_to_ts(millis: Column) -> Column:
     """TIMESTAMP from epoch milliseconds; null when the value is outside the TIMESTAMP range."""
-    return F.when(F.abs(millis) <= MAX_TIMESTAMP_MS, F.timestamp_millis(millis))
+    return F.when(millis.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(millis))
 
 
 def utc_date(ts: Column) -> Column:

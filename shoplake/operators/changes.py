@@ -165,11 +165,24 @@ def upsert_dimensions(writes: DataFrame) -> DataFrame:
     A supplied null counts as a value. Two partial aggregations (per column, then
     per row); no per-key data is ever collected in one task beyond one row's columns.
     """
-    cells = writes.select("sink_table", "id", "seq", F.explode("data").alias("k", "v"))
+    return dimension_rows(latest_cells(dimension_cells(writes)))
+
+
+def dimension_cells(writes: DataFrame) -> DataFrame:
+    """One row (sink_table, id, k, v, seq) for each column that a dimension write supplies."""
+    return writes.select("sink_table", "id", F.explode("data").alias("k", "v"), "seq")
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """Per (sink_table, id) and column ``k`` the value of the greatest seq, with that seq."""
     latest = cells.groupBy("sink_table", "id", "k").agg(F.max(F.struct("seq", "v")).alias("c"))
-    return latest.groupBy("sink_table", "id").agg(
-        F.map_from_entries(F.collect_list(F.struct("k", F.col("c.v").alias("v")))).alias("data"),
-        F.max("c.seq").alias("last_seq"),
+    return latest.select("sink_table", "id", "k", "c.v", "c.seq")
+
+
+def dimension_rows(cells: DataFrame) -> DataFrame:
+    """Dimension rows (sink_table, id, data, last_seq) put together from their latest cells."""
+    return cells.groupBy("sink_table", "id").agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("data"), F.max("seq").alias("last_seq")
     )
 
 

@@ -89,7 +89,11 @@ def parse_records(lines: DataFrame) -> DataFrame:
         F.try_variant_get(d, "$.common", variants([*COMMON_TEXT, "is_new"])).alias("_common"),
         F.try_variant_get(d, "$.page", variants([*PAGE_TEXT, "during_time"])).alias("_page"),
         F.try_variant_get(d, "$.start", variants(["entry", *START_LONGS])).alias("_start_fields"),
-        F.to_json(F.try_variant_get(d, "$.ts", "variant")).alias("_ts_json"),
+        # The variant keeps 5.0 apart from 5; only integers and integer texts are times.
+        F.when(
+            F.schema_of_variant(F.try_variant_get(d, "$.ts", "variant")).isin("BIGINT", "STRING"),
+            F.to_json(F.try_variant_get(d, "$.ts", "variant")),
+        ).alias("_ts_json"),
         F.to_json(F.try_variant_get(d, "$.start", "variant")).alias("_start_json"),
         F.try_variant_get(d, "$.displays", "array<variant>").alias("displays"),
     )

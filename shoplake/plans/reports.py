@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.numbers import MONEY_SUM, half_up_ratio
-from shoplake.functions.time import utc_hour
+from shoplake.functions.time import utc_date, utc_hour
 from shoplake.plans.warehouse import Warehouse
 
 DEFAULT_DAY = "2024-03-06"
@@ -31,8 +31,8 @@ def _ranked(df: DataFrame, order: list[Column], limit: int) -> DataFrame:
 
 def gmv(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Gross merchandise value of one day: all ordered amounts, paid or not, no refunds deducted."""
-    stats = Warehouse(spark, base_dir).product_stats(day)
-    return stats.agg(F.coalesce(F.sum("order_amount"), F.lit(0)).cast(MONEY_SUM).alias("gmv"))
+    lines = Warehouse(spark, base_dir).order_wide.where(utc_date(F.col("create_time").cast("timestamp")) == F.lit(day).cast("date"))
+    return lines.agg(F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(MONEY_SUM).alias("gmv"))
 
 
 def sales_by_province(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -432,8 +432,10 @@ def fit_next_day_model(activity: DataFrame) -> np.ndarray:
     The design is reduced on the cluster to its 4x4 normal equations (sums of
     products), so only 20 numbers reach the driver whatever the data size.
     """
+    # The last day has no next day yet, so its rows teach nothing.
+    last = activity.agg(F.max("day")).first()[0]
     nxt = activity.select("sku_id", F.date_sub("day", 1).alias("day"), F.col("units").alias("target"))
-    pairs = activity.join(nxt, ["sku_id", "day"], "left").fillna(0.0, ["target"])
+    pairs = activity.join(nxt, ["sku_id", "day"], "left").where(F.col("day") < F.lit(last)).fillna(0.0, ["target"])
     xs = [F.lit(1.0)] + [F.col(c) for c in FEATURES]
     sums = [F.sum(a * b) for i, a in enumerate(xs) for b in xs[i:]] + [F.sum(a * F.col("target")) for a in xs]
     row = pairs.agg(*sums).first()

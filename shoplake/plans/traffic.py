@@ -190,6 +190,8 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
         ranks = new
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"page ranks still change by {delta} after {max_iter} steps")
     for df in (nodes, probs):
         df.unpersist()
     return ranks.select(F.col("node").alias("page_id"), "rank")
@@ -221,7 +223,7 @@ def is_new_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day of ts: records, how many arrived more than 1 min / 1 h / 1 day late, early ones, max lateness."""
     valid = Warehouse(spark, base_dir).logs.valid
-    late = (F.unix_millis("received_at") - F.col("ts_ms")).alias("late_ms")
+    late = F.try_subtract(F.unix_millis("received_at"), F.col("ts_ms")).alias("late_ms")
     rows = valid.select(utc_date(F.col("ts")).alias("day"), late)
     lm = F.col("late_ms")
     return rows.groupBy("day").agg(

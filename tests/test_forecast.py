@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from shoplake.plans import sales
@@ -30,3 +32,11 @@ def test_forecast_covers_every_sku_with_history(spark, sf001):
     skus = sales.daily_sku_activity(Warehouse(spark, sf001)).select("sku_id").distinct().count()
     assert len(got) == skus and got.sku_id.is_unique
     assert got.forecast_day.nunique() == 1
+
+
+def test_last_day_teaches_nothing(spark):
+    # Made-up activity: each SKU sells twice as much as the day before; the last day has no next day.
+    days = [(f"s{k}", datetime.date(2024, 3, 4 + d), float(k * 2**d), 0.0, 0.0) for k in range(1, 4) for d in range(4)]
+    schema = "sku_id string, day date, units double, views double, carts double"
+    coefficients = sales.fit_next_day_model(spark.createDataFrame(days, schema))
+    assert abs(coefficients[1] - 2) < 1e-6

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import visitors as vs
 from shoplake.plans import jobs
 from shoplake.plans.warehouse import Warehouse
 from shoplake.sources import io
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_if_written, read_table
 from shoplake.streaming import visits_stream
 
 
@@ -62,6 +63,35 @@ def test_dimension_versions_upsert(spark, sf0001, tmp_path):
     assert rows(final) == rows(Warehouse(spark, sf0001).dimension_state)
 
 
+def test_dimension_versions_keep_the_newest_value_of_each_column(spark, tmp_path):
+    # Made-up writes: the second batch brings an older value of "name" and a newer one of "age".
+    schema = "sink_table string, id string, seq bigint, data map<string,string>"
+    root = (tmp_path / "dims").as_uri()
+    handle = io.upsert_dim_versions(root)
+    handle(spark.createDataFrame([("dim_user", "1", 5, {"name": "new"}), ("dim_user", "2", 6, {"name": "b"})], schema), 0)
+    handle(spark.createDataFrame([("dim_user", "1", 3, {"name": "old"}), ("dim_user", "1", 7, {"age": "9"})], schema), 1)
+    found = {r.id: (r.data, r.last_seq) for r in io.latest_dim_version(spark, root).collect()}
+    assert found == {"1": ({"name": "new", "age": "9"}, 7), "2": ({"name": "b"}, 6)}
+    assert io.latest_dim_version(spark, root, before=0) is None
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "absent")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not parquet, made up for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_written(spark, str(tmp_path / "broken"))
+
+
+def test_bounce_stream_at_ten_seconds(spark):
+    # Made-up pages: an entry page, then another page after the given number of milliseconds.
+    for gap, bounced in ((9_999, False), (10_000, True), (10_001, True)):
+        rows = [(1, "d", 0, None, "home"), (2, "d", gap, "home", "cart")]
+        pages = spark.createDataFrame(rows, "log_offset bigint, mid string, ms bigint, last_page_id string, page_id string")
+        pages = pages.selectExpr("*", "timestamp_millis(ms) AS ts", "'a' AS ar", "'c' AS ch", "'v' AS vc", "'0' AS is_new")
+        assert (visits_stream.bounces_by_session(pages).count() == 1) == bounced
+
+
 def test_dim_ddl():
     ddl = io.ensure_dim_ddl("dim_base_trademark", ["id", "tm_name"], None, "SALT_BUCKETS = 3")
     assert ddl.startswith("CREATE TABLE IF NOT EXISTS `dim_base_trademark` (`id` STRING, `tm_name` STRING)")

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 import pytest
 
+from shoplake.operators import logs
 from shoplake.operators.logs import LogTables
 from shoplake.plans import jobs
 from tests import plain_reference as ref
@@ -134,3 +135,14 @@ def test_out_of_range_times_do_not_fail(spark):
     doc = {"common": {"mid": "m"}, "ts": 9223372036854775807, "page": {"page_id": "home"}}
     got = LogTables(lines_df(spark, [json.dumps(doc)])).page_log.collect()
     assert len(got) == 1 and got[0].ts is None
+
+
+def test_extreme_and_fractional_times(spark):
+    # Made-up lines: the smallest BIGINT as a time, a fraction, and an ordinary time as text.
+    times = ["-9223372036854775808", "5.0", '"1709600000000"']
+    lines = [(i, '{"common":{"mid":"m"},"page":{"page_id":"home"},"ts":%s}' % t) for i, t in enumerate(times)]
+    rows = spark.createDataFrame(lines, "log_offset bigint, line string").selectExpr(
+        "log_offset", "timestamp '2024-03-05 00:00:00' AS received_at", "line"
+    )
+    reasons = {r.log_offset: r.reason for r in logs.parse_records(rows).select("log_offset", "reason").collect()}
+    assert reasons[1] == "no_ts" and reasons[2] is None
