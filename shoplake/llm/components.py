@@ -15,6 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so paths shorten by half or better. Every step is written to the shared folder. Nodes without an
     edge are not returned.
     """
+    # Both directions must come from one run: a job that returns links in part may pick others when run again.
+    edges = materialise(edges.select("a", "b"), "links")
     both = materialise(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
     labels = materialise(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "labels")
     while True:

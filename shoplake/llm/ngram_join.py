@@ -245,6 +245,7 @@ def region_links(rows: DataFrame, buckets: int) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         links = []
         frame = table.select(["region", "digest", "shingles"]).to_pandas().drop_duplicates(["region", "digest"])
+        frame = frame.sort_values(["region", "digest"])  # the same links whatever order the rows arrive in
         for _, region in frame.groupby("region"):
             digests = region["digest"].to_numpy()
             links += [(digests[a], digests[b]) for a, b in join_region(region["shingles"].tolist())]
