@@ -16,6 +16,7 @@ that claim a new visitor, keyed by ``log_offset`` so a hot device cannot skew it
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -227,16 +228,30 @@ def is_entry_page(last_page_id: Column | None = None) -> Column:
 
 
 class LogTables:
-    """The cleaned behaviour-log tables derived from raw log lines (batch)."""
+    """The cleaned behaviour-log tables derived from raw log lines (batch).
+
+    ``store`` writes a layer when a table that needs it is first asked for.
+    """
 
     def __init__(self, log_lines: DataFrame, store: Callable[[DataFrame, str], DataFrame] | None = None):
         self.log_lines = log_lines
-        records = first_of_each_line(parse_records(log_lines))
-        self.records = store(records, "log_records") if store is not None else records
-        self.valid = valid_records(self.records)
-        repaired = repair_new_flag(self.valid)
-        self.repaired = store(repaired, "log_repaired") if store is not None else repaired
-        self.pages_full = page_records(self.repaired)
+        self._store = store or (lambda df, name: df)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self._store(first_of_each_line(parse_records(self.log_lines)), "log_records")
+
+    @property
+    def valid(self) -> DataFrame:
+        return valid_records(self.records)
+
+    @cached_property
+    def repaired(self) -> DataFrame:
+        return self._store(repair_new_flag(self.valid), "log_repaired")
+
+    @property
+    def pages_full(self) -> DataFrame:
+        return page_records(self.repaired)
 
     @property
     def dirty(self) -> DataFrame:

@@ -101,7 +101,8 @@ def _distinct_orders(measures: DataFrame, w: Column) -> DataFrame:
     measure row.
     """
     kinds = list(ORDER_SETS.items())
-    tagged = measures.select(
+    # The filter also removes the inputs that never carry an order id from the plan.
+    tagged = measures.filter(F.coalesce(*ORDER_SETS.values()).isNotNull()).select(
         w.alias("w"),
         "sku_id",
         F.explode(
@@ -143,6 +144,12 @@ def product_stats(measures: DataFrame, products: DataFrame | None, window: str =
     return stats.join(products.withColumnRenamed("id", "sku_id"), "sku_id", "left").select(*PRODUCT_STATS_COLUMNS)
 
 
+def sku_sales(measures: DataFrame, products: DataFrame) -> DataFrame:
+    """Ordered amount of every SKU with any measure row (0 without orders), and its product attributes (batch)."""
+    sums = measures.groupBy("sku_id").agg(F.coalesce(F.sum("order_amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount"))
+    return sums.join(products.withColumnRenamed("id", "sku_id"), "sku_id", "left")
+
+
 PROVINCE_KEYS = ["province_id", "province_name", "province_area_code", "province_iso_code", "province_3166_2_code"]
 
 

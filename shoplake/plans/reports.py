@@ -161,14 +161,14 @@ def _top_products(base_dir_stats: DataFrame, keys: list[str], measures: dict[str
 
 def top_brands(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, limit: int = 5) -> DataFrame:
     """The brands (by name) with the largest ordered amount on one day."""
-    stats = Warehouse(spark, base_dir).product_stats(day)
+    stats = Warehouse(spark, base_dir).sku_sales(day)
     top = _top_products(stats, ["tm_name"], {"order_amount": F.sum("order_amount").cast(MONEY_SUM)}, "tm_name", limit)
     return top.select("rank", "tm_name", "order_amount")
 
 
 def top_categories(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, limit: int = 5) -> DataFrame:
     """The third-level categories with the largest ordered amount on one day."""
-    stats = Warehouse(spark, base_dir).product_stats(day)
+    stats = Warehouse(spark, base_dir).sku_sales(day)
     top = _top_products(
         stats, ["category3_name"], {"order_amount": F.sum("order_amount").cast(MONEY_SUM)}, "category3_name", limit
     )

@@ -151,5 +151,9 @@ class Warehouse:
         """
         return pr.product_stats(_in_day(self.product_measures(), "ts", day), self.products)
 
+    def sku_sales(self, day: str | _dt.date | None = None) -> DataFrame:
+        """Ordered amount per SKU, without the windows and order counts of the product statistics."""
+        return pr.sku_sales(_in_day(self.product_measures(), "ts", day), self.products)
+
     def province_stats(self, day: str | _dt.date | None = None) -> DataFrame:
         return pr.province_stats(_in_day(self.order_wide, "create_time", day))
