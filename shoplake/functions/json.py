@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def integral_text(text: Column) -> Column:
@@ -43,3 +43,9 @@ def variant_integral(value: Column, path: str = "$") -> Column:
         F.to_json(v)
     )
     return integral_text(raw)
+
+
+def variant_whole(value: Column, path: str = "$") -> Column:
+    """BIGINT of a JSON whole number written in plain digits, quoted or not; null for 5.0, 1e3 or too many digits."""
+    v = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(v).isin("BIGINT", "STRING"), integral_text(F.try_variant_get(v, "$", "string")))

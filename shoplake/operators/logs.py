@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.json import variant_integral, variant_string
+from shoplake.functions.json import variant_integral, variant_string, variant_whole
 from shoplake.functions.time import millis_to_ts
 
 # Reasons a line is quarantined, in the order they are checked.
@@ -41,17 +41,14 @@ DISPLAY_LOG_COLUMNS = [
 ]
 
 
-def first_of_each_line(records: DataFrame) -> DataFrame:
-    """Parsed records reduced to one per distinct line text, the one with the lowest log_offset.
+def first_of_each_line(lines: DataFrame) -> DataFrame:
+    """Raw lines reduced to one per distinct text, the one with the lowest log_offset.
 
-    Parsing before this exchange means every later consumer of the records
-    reads the shuffled, parsed rows (Spark reuses the identical exchange)
-    instead of parsing the log again.
+    Only fixed-width values are aggregated next to the text, so Spark hashes the log instead of sorting it.
     """
-    others = [c for c in records.columns if c != "line"]
-    first = F.min_by(F.struct(*others), F.col("log_offset")).alias("r")
-    return records.groupBy("line").agg(first).select(*[F.col(f"r.{c}").alias(c) for c in others[:2]], "line",
-                                                      *[F.col(f"r.{c}").alias(c) for c in others[2:]])
+    return lines.groupBy("line").agg(
+        F.min_by("received_at", "log_offset").alias("received_at"), F.min("log_offset").alias("log_offset")
+    ).select("log_offset", "received_at", "line")
 
 
 INTEGRAL_JSON = r'^(-?[0-9]+|"-?[0-9]+")$'
@@ -221,6 +218,52 @@ def display_log(pages: DataFrame) -> DataFrame:
     )
 
 
+def action_log(pages: DataFrame) -> DataFrame:
+    """One row per element of a page record's actions array, in array order (idx is 1-based).
+
+    ``pages`` are page records with their ``line``, which is read again here: few jobs need
+    actions, so the shared records do not carry them. An element that is not an object keeps
+    its row without values. Works on streaming DataFrames.
+    """
+    actions = F.try_variant_get(F.try_parse_json("line"), "$.actions", "array<variant>")
+    a = F.col("_action")
+    return pages.select(
+        "log_offset", "mid", "uid", "page_id", F.col("ts").alias("page_ts"), F.posexplode(actions).alias("_pos", "_action")
+    ).select(
+        "log_offset",
+        (F.col("_pos") + 1).cast("int").alias("idx"),
+        "mid",
+        "uid",
+        "page_id",
+        "page_ts",
+        *[variant_string(a, f"$.{c}").alias(c) for c in ("action_id", "item", "item_type")],
+        millis_to_ts(variant_whole(a, "$.ts")).alias("ts"),
+    )
+
+
+def error_log(valid: DataFrame) -> DataFrame:
+    """One row per start or page record whose ``err`` is a JSON object, read from its ``line``.
+
+    Works on streaming DataFrames.
+    """
+    doc = F.col("_doc")
+    err = F.try_variant_get(doc, "$.err", "variant")
+    return valid.select("*", F.try_parse_json("line").alias("_doc")).filter(
+        F.schema_of_variant(err).startswith("OBJECT")
+    ).select(
+        "log_offset",
+        F.col("kind").alias("record"),
+        F.when(F.col("kind") == "page", F.col("page_id")).alias("page_id"),
+        "mid",
+        "vc",
+        variant_string(doc, "$.common.md").alias("md"),
+        variant_string(doc, "$.common.os").alias("os"),
+        "ts",
+        variant_whole(doc, "$.err.error_code").alias("error_code"),
+        variant_string(doc, "$.err.msg").alias("msg"),
+    )
+
+
 def is_entry_page(last_page_id: Column | None = None) -> Column:
     """A visit starts on a page whose last_page_id is null or empty."""
     c = F.col("last_page_id") if last_page_id is None else last_page_id
@@ -239,7 +282,7 @@ class LogTables:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self._store(first_of_each_line(parse_records(self.log_lines)), "log_records")
+        return self._store(parse_records(first_of_each_line(self.log_lines)), "log_records")
 
     @property
     def valid(self) -> DataFrame:

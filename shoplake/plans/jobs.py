@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.time import as_utc_datetime, utc_date
 from shoplake.operators import changes as ch
 from shoplake.operators import keywords as kw
+from shoplake.operators import logs as lg
 from shoplake.operators import visitors as vs
 from shoplake.plans.warehouse import Warehouse
 
@@ -38,6 +39,16 @@ def display_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return Warehouse(spark, base_dir).logs.display_log
 
 
+def action_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Action log: one row per action (add to cart, favourite, ...) of each page record."""
+    return lg.action_log(lg.page_records(Warehouse(spark, base_dir).logs.valid))
+
+
+def error_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error log: start and page records that report an app error, with app version and device model."""
+    return lg.error_log(Warehouse(spark, base_dir).logs.valid)
+
+
 def dirty_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined log lines with the first failing check."""
     return Warehouse(spark, base_dir).logs.dirty

@@ -12,9 +12,10 @@ from shoplake.functions.numbers import MONEY_SUM, ratio
 from shoplake.functions.time import age_in_years, as_utc_datetime, utc_date
 from shoplake.operators import changes as ch
 from shoplake.operators import facts as fx
+from shoplake.operators.logs import display_log
 from shoplake.operators.orders import AGE_AS_OF
 from shoplake.operators.products import distinct_count
-from shoplake.operators.sequence import DEFAULT_BUCKET_MS, carry_forward, time_bucket
+from shoplake.operators.sequence import DEFAULT_BUCKET_MS, carry_forward, time_bucket, with_next
 from shoplake.plans.warehouse import Warehouse
 
 DEFAULT_AS_OF = "2024-03-11 00:00:00"
@@ -313,6 +314,87 @@ def channel_attribution(spark: SparkSession, base_dir: str, bucket_ms: int = DEF
     )
 
 
+def sku_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs of SKUs ordered together, from order lines (order_id, sku_id): shared orders, own orders and lift."""
+    baskets = lines.select("order_id", "sku_id").dropna().distinct()
+    n = baskets.select("order_id").distinct().count()
+    sold = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
+    a = baskets.select("order_id", F.col("sku_id").alias("sku_a"))
+    b = baskets.select("order_id", F.col("sku_id").alias("sku_b"))
+    pairs = a.join(b, "order_id").where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+    counted = pairs.join(sold.toDF("sku_a", "orders_a"), "sku_a").join(sold.toDF("sku_b", "orders_b"), "sku_b")
+    lift = F.col("orders").cast("double") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that customers buy together, with how much more often than by chance."""
+    return sku_pairs(Warehouse(spark, base_dir).fact("order_lines"))
+
+
+PLACEMENT = ["page_id", "display_type", "pos_id"]
+CLICK_TO_ORDER = _dt.timedelta(hours=24)
+
+
+def placement_results(pages: DataFrame, order_wide: DataFrame, within: _dt.timedelta = CLICK_TO_ORDER,
+                      bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Impressions, clicks and ordered amount per placement (page, display type, position) of products.
+
+    A display is clicked when the device's next page is the detail page of its product, reached from the
+    showing page. An order line belongs to its buyer's latest click on the product, if that is recent enough:
+    clicks and lines are merged in time order per buyer and product, so nothing is paired up.
+    ``pages`` are page records with their ``displays``.
+    """
+    after = ["ts", "log_offset", "page_id", "last_page_id", "item", "item_type", "uid"]
+    shown = with_next(pages, ["mid"], ["ts", "log_offset"], after, time_bucket(F.col("ts"), bucket_ms))
+    n = F.col("next")
+    opened = (n["last_page_id"] == F.col("page_id")) & (n["page_id"] == "good_detail") & (n["item_type"] == "sku_id")
+    detail = shown.select("log_offset", F.when(opened, n).alias("detail"))
+    displays = display_log(pages).filter(F.col("item_type") == "sku_id")
+    clicks = (
+        displays.join(detail.filter(F.col("detail").isNotNull()), "log_offset")
+        .filter(F.col("item") == F.col("detail.item"))
+        .groupBy("log_offset").agg(F.min(F.struct("idx", *PLACEMENT, "detail")).alias("c"))
+        .select("c.*")
+    )
+    amount = "decimal(16,2)"
+    clicked = clicks.select(
+        F.col("detail.uid").alias("buyer"), F.col("detail.item").alias("item"), F.col("detail.ts").alias("ts"),
+        F.lit(0).alias("kind"), F.col("detail.log_offset").alias("tie"),
+        F.struct(F.col("detail.ts").alias("ts"), *PLACEMENT).alias("click"), F.lit(None).cast(amount).alias("amount"),
+    )
+    bought = order_wide.select(
+        F.col("user_id").cast("string").alias("buyer"), F.col("sku_id").cast("string").alias("item"),
+        F.col("create_time").alias("ts"), F.lit(1).alias("kind"), F.col("detail_id").alias("tie"),
+        F.lit(None).cast(clicked.schema["click"].dataType).alias("click"), F.col("split_total_amount").alias("amount"),
+    )
+    merged = carry_forward(
+        clicked.unionByName(bought).dropna(subset=["buyer", "item", "ts"]), ["buyer", "item"], ["ts", "kind", "tie"],
+        "click", time_bucket(F.col("ts"), bucket_ms), name="last_click",
+    )
+    credited = merged.filter((F.col("kind") == 1) & (F.col("last_click.ts") >= F.col("ts") - F.lit(within)))
+    one, none = F.lit(1), F.lit(0)
+
+    def measures(df: DataFrame, source: str, impressions: Column, clicks: Column, lines: Column, value: Column) -> DataFrame:
+        return df.select(*[F.col(f"{source}{c}").alias(c) for c in PLACEMENT], impressions.alias("i"), clicks.alias("c"),
+                         lines.alias("l"), value.cast(amount).alias("a"))
+
+    rows = measures(displays, "", one, none, none, none).unionByName(measures(clicks, "", none, one, none, none)).unionByName(
+        measures(credited, "last_click.", none, none, one, F.coalesce("amount", none))
+    )
+    return rows.groupBy(*PLACEMENT).agg(
+        F.sum("i").alias("impressions"), F.sum("c").alias("clicks"), F.sum("l").alias("order_lines"),
+        F.sum("a").cast("decimal(38,2)").alias("amount"),
+    ).select(*PLACEMENT, "impressions", "clicks", ratio(F.col("clicks"), F.col("impressions")).alias("click_rate"),
+             "order_lines", "amount")
+
+
+def placement_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which product placements sell: impressions, clicks and ordered amount per page, display type and position."""
+    w = Warehouse(spark, base_dir)
+    return placement_results(w.pages, w.order_wide)
+
+
 # ---------------------------------------------------------------- point-in-time dimensions
 
 # Dimension columns carried by the point-in-time lookup: output name -> (dimension table, source column).

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from shoplake.functions.json import integral_text
 from shoplake.functions.numbers import ratio
 from shoplake.functions.time import utc_date
+from shoplake.operators.components import connected_components
+from shoplake.operators.logs import MALFORMED, NO_CONTENT, NO_MID, NO_TS, parse_records
 from shoplake.operators.sequence import DEFAULT_BUCKET_MS, time_bucket, with_next
 from shoplake.plans.warehouse import Warehouse
-from shoplake.session import checkpoint_dir
+from shoplake.session import checkpoint_dir, materialise
 
 HLL_LG_K = 14  # 2^14 registers: ~0.8% standard error, a few KB per sketch
 QUANTILE_ACCURACY = 10_000  # rank error about 1/10000 of the count
@@ -158,7 +160,7 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     probs = probs.persist(StorageLevel.MEMORY_AND_DISK)
     can_checkpoint = checkpoint_dir(spark, required=False) is not None
 
-    def materialise(df: DataFrame, cut: bool) -> DataFrame:
+    def settle(df: DataFrame, cut: bool) -> DataFrame:
         # Every few steps the plan is cut: a checkpoint in the shared folder when the session names
         # one, else a plan rebuilt over the persisted rows; in between, steps are only persisted.
         if cut and can_checkpoint:
@@ -169,14 +171,14 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
         df.count()
         return df
 
-    ranks = materialise(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")), cut=True)
+    ranks = settle(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")), cut=True)
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for step in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         contrib = probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("c")
         )
-        new = materialise(
+        new = settle(
             nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
                 "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
             ),
@@ -236,6 +238,73 @@ def late_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+DIRTY_REASONS = [MALFORMED, NO_MID, NO_TS, NO_CONTENT]
+
+
+def dirty_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day received: log lines, repeated texts, invalid lines by reason, and their share.
+
+    Lines are judged where they are read. Only a 32-byte digest of each text is
+    shuffled, to count the texts first seen each day; all other lines are repeats.
+    """
+    lines = Warehouse(spark, base_dir).table("log_lines")
+    day = utc_date(F.col("received_at")).alias("day")
+    judged = parse_records(lines).groupBy(day).agg(
+        F.count(F.lit(1)).alias("lines"), F.count("reason").alias("dirty"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in DIRTY_REASONS],
+    )
+    first = lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
+        F.min_by("received_at", "log_offset").alias("received_at")
+    )
+    texts = first.groupBy(day).agg(F.count(F.lit(1)).alias("texts"))
+    return judged.join(texts, judged["day"].eqNullSafe(texts["day"]), "left").select(
+        judged["day"], "lines", (F.col("lines") - F.coalesce("texts", F.lit(0))).alias("repeats"), "dirty", *DIRTY_REASONS,
+        ratio(F.col("dirty"), F.col("lines")).alias("dirty_rate"),
+    )
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of first sight and later UTC day: devices of that cohort, and those active on the day."""
+    days = Warehouse(spark, base_dir).logs.valid.select("mid", utc_date(F.col("ts")).alias("day")).distinct()
+    # A device has at most one row per day here, however many records it sent.
+    cohorts = days.withColumn("first_day", F.min("day").over(Window.partitionBy("mid")))
+    active = cohorts.groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("active"))
+    cohort = F.max(F.when(F.col("day") == F.col("first_day"), F.col("active"))).over(Window.partitionBy("first_day"))
+    return active.withColumn("cohort", cohort).select(
+        "first_day", "day", F.datediff("day", "first_day").alias("days_since"), "cohort", "active",
+        ratio(F.col("active"), F.col("cohort")).alias("retention"),
+    )
+
+
+def people(logins: DataFrame) -> DataFrame:
+    """Groups devices that share accounts, directly or through others: (mid, person, devices, accounts).
+
+    ``logins`` holds (mid, uid) rows; a null or empty uid is no login. A person is
+    named by its smallest mid. Each account links its devices to the smallest of
+    them, so an account on n devices gives n links, not n * n.
+    """
+    pairs = materialise(logins.select("mid", F.nullif("uid", F.lit("")).alias("uid")).distinct(), "logins")
+    known = pairs.filter(F.col("uid").isNotNull())
+    accounts = known.groupBy("uid").agg(F.min("mid").alias("b"))
+    roots = connected_components(known.join(accounts, "uid").select(F.col("mid").alias("a"), "b").distinct())
+    roots = roots.select(F.col("node").alias("mid"), "root")
+    devices = pairs.select("mid").distinct().join(roots, "mid", "left").select(
+        "mid", F.coalesce("root", "mid").alias("person")
+    )
+    owned = accounts.withColumnRenamed("b", "mid").join(roots, "mid", "left").groupBy(
+        F.coalesce("root", "mid").alias("person")
+    ).agg(F.count(F.lit(1)).alias("accounts"))
+    sizes = devices.groupBy("person").agg(F.count(F.lit(1)).alias("devices"))
+    return devices.join(sizes, "person").join(owned, "person", "left").select(
+        "mid", "person", "devices", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts")
+    )
+
+
+def linked_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices grouped into people by the accounts that log in on them."""
+    return people(Warehouse(spark, base_dir).logs.valid)
+
+
 SEARCH_CONVERSION_WINDOW = _dt.timedelta(minutes=30)
 
 
@@ -255,6 +324,7 @@ def search_conversion(spark: SparkSession, base_dir: str, within: _dt.timedelta
 
 __all__ = [
     "approx_daily_active_devices", "approx_sku_visitors", "approx_top_keywords", "daily_active_devices",
-    "daily_funnel", "heavy_devices", "is_new_accuracy", "late_log_lines", "page_duration_quantiles",
+    "daily_funnel", "device_retention", "dirty_rate", "heavy_devices", "is_new_accuracy", "late_log_lines",
+    "linked_devices", "page_duration_quantiles",
     "page_flow_rank", "page_transitions", "search_conversion",
 ]
