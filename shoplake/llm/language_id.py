@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from shoplake.sources.tables import read_table
 
 ORDER = 4
-# About so many labelled documents of each language are counted, and a fifth as many set the limits for rejection.
+# About so many labelled documents of each language are counted, and a fifth as many others set the limits for rejection.
 TRAIN_DOCUMENTS = 2000
+# A language without so many others has its documents scored in so many parts, each by a model that has not counted it.
+PARTS = 5
 # Texts turned into codes at once, and characters scored at once.
 TEXTS_AT_ONCE = 256
 BLOCK_CHARS = 1 << 19
@@ -183,10 +185,10 @@ def _kneser_ney(counts: list[pd.DataFrame], languages: list[str]) -> LanguageMod
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         frame = batch.to_pandas()
-        for (lang, _), texts in frame.groupby(["lang", frame.index // TEXTS_AT_ONCE])["text"]:
+        for (lang, part, _), texts in frame.groupby(["lang", "part", frame.index // TEXTS_AT_ONCE])["text"]:
             codes, _ = text_codes(texts.tolist())
             keys, n = np.unique(ngram_keys(codes, ORDER)[codes != EDGE], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "key": keys.view(np.int64), "n": n})
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "part": pa.array([part] * len(keys), pa.int32()), "key": keys.view(np.int64), "n": n})
 
 
 def train(labelled: DataFrame, per_language: int = TRAIN_DOCUMENTS) -> LanguageModels:
@@ -200,24 +202,36 @@ def train(labelled: DataFrame, per_language: int = TRAIN_DOCUMENTS) -> LanguageM
     languages = sorted(sizes)
     if not languages:
         return LanguageModels([])
-    # One row for each language: the share of its documents that is used.
+    # One row for each language: the share of its documents that is used, and whether there are few others.
     shares = labelled.sparkSession.createDataFrame(
-        [(lang, per_language / sizes[lang]) for lang in languages], "lang string, share double"
+        [(lang, per_language / sizes[lang], sizes[lang] < 1.2 * per_language) for lang in languages],
+        "lang string, share double, few boolean",
     )
     place = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) / 1_000_000
-    placed = labelled.join(F.broadcast(shares), "lang").withColumn("place", place / F.col("share"))
+    part = F.when(F.col("few"), F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS))).otherwise(-1).cast("int")
+    placed = labelled.join(F.broadcast(shares), "lang").withColumns({"place": place / F.col("share"), "part": part})
     counts = (
-        placed.where("place < 1").select("lang", "text").mapInArrow(_count, "lang string, key bigint, n bigint")
-        .groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
+        placed.where("place < 1").select("lang", "part", "text")
+        .mapInArrow(_count, "lang string, part int, key bigint, n bigint")
+        .groupBy("lang", "part", "key").agg(F.sum("n").alias("n")).toPandas()
     )
     counts["key"] = counts["key"].to_numpy(np.int64).view(np.uint64)
-    models = _kneser_ney([counts[counts["lang"] == lang] for lang in languages], languages)
-    worst = (
-        placed.where("place < 1.2").select("lang", identify(models)("text").alias("found"))
-        .where("lang = found.lang_pred")
-        .groupBy("lang").agg(F.expr("percentile(found.bits, 0.999)").alias("bits")).collect()
-    )
-    worst = {r["lang"]: r["bits"] for r in worst}
+
+    def fit(without: int | None = None) -> LanguageModels:
+        used = [counts[(counts["lang"] == lang) & (counts["part"] != without)] for lang in languages]
+        return _kneser_ney([c.groupby("key", as_index=False)["n"].sum() if (c["part"] >= 0).any() else c for c in used], languages)
+
+    def bits(rows: DataFrame, models: LanguageModels) -> DataFrame:
+        return rows.select("lang", identify(models)("text").alias("found")).where("lang = found.lang_pred").select("lang", "found.bits")
+
+    models = fit()
+    others = placed.where("part < 0 AND place >= 1 AND place < 1.2")
+    worst = {r["lang"]: r["bits"] for r in bits(others, models).groupBy("lang").agg(F.expr("percentile(bits, 0.999)").alias("bits")).collect()}
+    unseen: dict[str, list[float]] = {}
+    for k in sorted(set(counts["part"]) - {-1}):
+        for row in bits(placed.where(F.col("part") == int(k)), fit(k)).collect():  # of languages with few documents only
+            unseen.setdefault(row["lang"], []).append(row["bits"])
+    worst |= {lang: float(np.percentile(found, 99.9)) for lang, found in unseen.items()}
     models.limits = np.array([worst.get(lang, -models.floor) + MARGIN_BITS for lang in languages])
     return models
 

@@ -37,6 +37,17 @@ def test_held_out_accuracy_and_odd_rows(spark, tmp_path):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_few_labels_do_not_reject_unseen_texts(spark):
+    """Made-up words of random letters: a model knows the few texts that it has counted far better than others."""
+
+    def varied(seed: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrst", k=5)) for _ in range(150))
+
+    models = language_id.train(documents(spark, [varied(i) for i in range(8)], lang=["xc"] * 8))
+    assert not models.identify([varied(100 + i) for i in range(20)])["rejected"].any()
+
+
 def test_no_labels(spark, tmp_path):
     base = stored(documents(spark, ["some text"], lang=[None]), tmp_path)
     assert language_id.language_report(spark, base).first().lang_pred == "und"
