@@ -36,10 +36,10 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[size]
 
 
-def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: bytes, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word in ``data``."""
     letters = np.frombuffer(data, dtype=np.uint8)
-    inside = np.concatenate([[False], ~IS_SPACE[letters], [False]])
+    inside = np.concatenate([[False], ~breaks[letters], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = _power_tables(len(letters))
@@ -48,21 +48,24 @@ def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return scramble((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)), starts
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words ``[^\\x20\\x09-\\x0D]+`` of all texts in a row, and the number of words of each text."""
+def word_hashes(texts: list[bytes], breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words ``[^\\x20\\x09-\\x0D]+`` of all texts in a row, and the number of words of each text.
+
+    ``breaks`` tells for each byte whether it parts words; a line feed must.
+    """
     data = b"\n".join(texts)
     hashes, starts, at = [], [], 0
     while at < len(data):
         end = at + BLOCK_BYTES
         if end < len(data):
             letters = np.frombuffer(data, dtype=np.uint8, count=BLOCK_BYTES, offset=at)
-            spaces = np.flatnonzero(IS_SPACE[letters])
+            spaces = np.flatnonzero(breaks[letters])
             while not len(spaces):  # a word longer than a block
                 rest = np.frombuffer(data, dtype=np.uint8, count=min(BLOCK_BYTES, len(data) - end), offset=end)
-                spaces = np.flatnonzero(IS_SPACE[rest]) + end - at if len(rest) else np.array([len(data) - at])
+                spaces = np.flatnonzero(breaks[rest]) + end - at if len(rest) else np.array([len(data) - at])
                 end += len(rest)
             end = at + int(spaces[-1])
-        found, begin = _hash_block(data[at:end])
+        found, begin = _hash_block(data[at:end], breaks)
         hashes.append(found)
         starts.append(begin + at)
         at = max(end, at + 1)
