@@ -91,6 +91,7 @@ def join_order_lines(
         F.col("h.province_id").alias("province_id"),
         F.col("l.change_seq").alias("line_seq"),
         F.col("l.change_time").alias("line_commit_time"),
+        F.greatest("h.change_time", "l.change_time").alias("known_at"),
     )
 
 
@@ -129,12 +130,15 @@ def join_payments(
     order_wide: DataFrame,
     lower: _dt.timedelta = PAYMENT_LOWER,
     upper: _dt.timedelta = PAYMENT_UPPER,
+    keep_internal: bool = False,
 ) -> DataFrame:
     """Payments joined to order-wide lines of their order created within [payment + lower, payment + upper].
 
     The payment's user_id and total_amount replace the order's. Works on
-    streaming DataFrames with watermarks on both time columns.
+    streaming DataFrames with watermarks on both time columns. ``keep_internal``
+    adds ``known_at``, when the last of the joined rows was committed.
     """
+    known = [F.greatest("p.change_time", "o.known_at").alias("known_at")] if keep_internal else []
     pay = payments.alias("p")
     ow = order_wide.alias("o")
     cond = (F.col("o.order_id") == F.col("p.order_id")) & interval_condition(
@@ -152,6 +156,7 @@ def join_payments(
         F.col("p.user_id").alias("user_id"),
         F.col("p.total_amount").alias("total_amount"),
         *[F.col(f"o.{c}").alias(c) for c in PAYMENT_WIDE_COLUMNS[10:]],
+        *known,
     )
 
 

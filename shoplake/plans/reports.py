@@ -1,5 +1,7 @@
 """Daily dashboard reports over the statistics tables.
 
+Every report takes a folder of raw tables or a ``StatsStore``, of which it reads one day's partition.
+
 Every report filters on the UTC day of the window start. Because windows are
 10 s and epoch-aligned, that is the same as the day of each measure's own time,
 so the statistics are built only for the requested day (the filter runs on
@@ -16,42 +18,47 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.numbers import MONEY_SUM, half_up_ratio
-from shoplake.functions.time import utc_date, utc_hour
+from shoplake.functions.time import utc_hour
+from shoplake.plans.stats_store import StatsStore
 from shoplake.plans.warehouse import Warehouse
 
 DEFAULT_DAY = "2024-03-06"
 VISITOR_MEASURES = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
 
 
+def _statistics(spark: SparkSession, source: str | StatsStore) -> Warehouse | StatsStore:
+    return source if isinstance(source, StatsStore) else Warehouse(spark, source)
+
+
 def _ranked(df: DataFrame, order: list[Column], limit: int) -> DataFrame:
     top = df.orderBy(*order).limit(limit)
     # Row numbers over the already-limited top rows (at most ``limit`` rows in one partition).
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def gmv(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def gmv(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Gross merchandise value of one day: all ordered amounts, paid or not, no refunds deducted."""
-    lines = Warehouse(spark, base_dir).order_wide.where(utc_date(F.col("create_time").cast("timestamp")) == F.lit(day).cast("date"))
+    lines = _statistics(spark, base_dir).ordered_amounts(day)
     return lines.agg(F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(MONEY_SUM).alias("gmv"))
 
 
-def sales_by_province(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def sales_by_province(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Order amount per province for one day (no placeholder row when empty)."""
-    stats = Warehouse(spark, base_dir).province_stats(day)
+    stats = _statistics(spark, base_dir).province_stats(day)
     return stats.groupBy("province_id", "province_name").agg(
         F.sum("order_amount").cast(MONEY_SUM).alias("order_amount")
     )
 
 
-def traffic_by_visitor_type(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def traffic_by_visitor_type(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Visitor measures of one day per is_new value."""
-    stats = Warehouse(spark, base_dir).visitor_stats(day)
+    stats = _statistics(spark, base_dir).visitor_stats(day)
     return stats.groupBy("is_new").agg(*[F.sum(m).cast("bigint").alias(m) for m in VISITOR_MEASURES])
 
 
-def traffic_by_hour(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def traffic_by_hour(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Per UTC hour of one day: uv, pv, bounces and new-visitor uv."""
-    stats = Warehouse(spark, base_dir).visitor_stats(day)
+    stats = _statistics(spark, base_dir).visitor_stats(day)
     return stats.groupBy(utc_hour(F.col("stt")).alias("hr")).agg(
         F.sum("uv_ct").cast("bigint").alias("uv_ct"),
         F.sum("pv_ct").cast("bigint").alias("pv_ct"),
@@ -60,7 +67,7 @@ def traffic_by_hour(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY)
     )
 
 
-def hourly_series(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def hourly_series(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Exactly 24 rows, hour '00' to '23', with uv, pv and new uv; empty hours are zero."""
     hours = spark.range(24).select(F.col("id").cast("int").alias("hr"))
     traffic = traffic_by_hour(spark, base_dir, day)
@@ -73,18 +80,18 @@ def hourly_series(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) ->
     )
 
 
-def total_pv(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def total_pv(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Total page views of one day and the number of statistics rows behind it."""
-    stats = Warehouse(spark, base_dir).visitor_stats(day)
+    stats = _statistics(spark, base_dir).visitor_stats(day)
     return stats.agg(
         F.coalesce(F.sum("pv_ct"), F.lit(0)).cast("bigint").alias("pv_ct"),
         F.count(F.lit(1)).cast("bigint").alias("stats_rows"),
     )
 
 
-def total_uv(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def total_uv(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Total unique visitors of one day and the number of statistics rows behind it."""
-    stats = Warehouse(spark, base_dir).visitor_stats(day)
+    stats = _statistics(spark, base_dir).visitor_stats(day)
     return stats.agg(
         F.coalesce(F.sum("uv_ct"), F.lit(0)).cast("bigint").alias("uv_ct"),
         F.count(F.lit(1)).cast("bigint").alias("stats_rows"),
@@ -105,7 +112,7 @@ def _pages_per_visit(pv: Column, sv: Column) -> Column:
     return half_up_ratio(pv, sv, 2)
 
 
-def visit_ratios(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def visit_ratios(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Bounce rate, seconds per visit and pages per visit of one day per is_new value."""
     t = traffic_by_visitor_type(spark, base_dir, day)
     sv = F.col("sv_ct")
@@ -117,9 +124,9 @@ def visit_ratios(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) ->
     )
 
 
-def visitor_scorecard(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def visitor_scorecard(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY) -> DataFrame:
     """Five metrics of one day side by side for new ('1') and returning (any other flag) visitors."""
-    stats = Warehouse(spark, base_dir).visitor_stats(day)
+    stats = _statistics(spark, base_dir).visitor_stats(day)
     is_new = F.coalesce(F.col("is_new") == "1", F.lit(False))
 
     def total(m: str, new: bool) -> Column:
@@ -159,28 +166,28 @@ def _top_products(base_dir_stats: DataFrame, keys: list[str], measures: dict[str
     return _ranked(grouped, order, limit)
 
 
-def top_brands(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, limit: int = 5) -> DataFrame:
+def top_brands(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY, limit: int = 5) -> DataFrame:
     """The brands (by name) with the largest ordered amount on one day."""
-    stats = Warehouse(spark, base_dir).sku_sales(day)
+    stats = _statistics(spark, base_dir).sku_sales(day)
     top = _top_products(stats, ["tm_name"], {"order_amount": F.sum("order_amount").cast(MONEY_SUM)}, "tm_name", limit)
     return top.select("rank", "tm_name", "order_amount")
 
 
-def top_categories(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, limit: int = 5) -> DataFrame:
+def top_categories(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY, limit: int = 5) -> DataFrame:
     """The third-level categories with the largest ordered amount on one day."""
-    stats = Warehouse(spark, base_dir).sku_sales(day)
+    stats = _statistics(spark, base_dir).sku_sales(day)
     top = _top_products(
         stats, ["category3_name"], {"order_amount": F.sum("order_amount").cast(MONEY_SUM)}, "category3_name", limit
     )
     return top.select("rank", "category3_name", "order_amount")
 
 
-def top_spus(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, limit: int = 10) -> DataFrame:
+def top_spus(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY, limit: int = 10) -> DataFrame:
     """The product families with the largest ordered amount on one day, with summed per-SKU order counts.
 
     An order with two SKUs of one family counts twice, as the per-SKU counts are added.
     """
-    stats = Warehouse(spark, base_dir).product_stats(day)
+    stats = _statistics(spark, base_dir).product_stats(day)
     top = _top_products(
         stats, ["spu_id", "spu_name"],
         {"order_amount": F.sum("order_amount").cast(MONEY_SUM), "order_ct": F.sum("order_ct").cast("bigint")},
@@ -201,9 +208,9 @@ def source_weight(source: Column) -> Column:
     return out
 
 
-def top_keywords(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, limit: int = 20) -> DataFrame:
+def top_keywords(spark: SparkSession, base_dir: str | StatsStore, day: str = DEFAULT_DAY, limit: int = 20) -> DataFrame:
     """The most searched keywords of one day (ranked by count), with a source-weighted score."""
-    stats = Warehouse(spark, base_dir).keyword_stats(day)
+    stats = _statistics(spark, base_dir).keyword_stats(day)
     grouped = stats.groupBy("keyword").agg(
         F.sum("ct").cast("bigint").alias("ct"),
         F.sum(F.col("ct") * source_weight(F.col("source"))).cast("bigint").alias("score"),

@@ -56,6 +56,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, base_dir: str, materialise: bool | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        # A JSON object may repeat a key; its last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.materialise = checkpoint_dir(spark, required=False) is not None if materialise is None else materialise
 
     def table(self, name: str) -> DataFrame:
@@ -114,6 +116,10 @@ class Warehouse:
     def pages(self) -> DataFrame:
         return self.logs.pages_full
 
+    @property
+    def displays(self) -> DataFrame:
+        return self.logs.display_log
+
     @cached_property
     def unique_visits(self) -> DataFrame:
         return vs.unique_visits(self.pages)
@@ -138,7 +144,7 @@ class Warehouse:
     # ------------------------------------------------------------ product / province layer
     def product_measures(self) -> DataFrame:
         return pr.product_measures(
-            self.logs.display_log, self.pages, self.fact("favors"), self.fact("carts"), self.order_wide,
+            self.displays, self.pages, self.fact("favors"), self.fact("carts"), self.order_wide,
             self.payment_wide, self.fact("refunds"), self.fact("comments"),
         )
 
@@ -155,5 +161,9 @@ class Warehouse:
         """Ordered amount per SKU, without the windows and order counts of the product statistics."""
         return pr.sku_sales(_in_day(self.product_measures(), "ts", day), self.products)
 
+    def ordered_amounts(self, day: str | _dt.date | None = None) -> DataFrame:
+        """``split_total_amount`` of every order line."""
+        return _in_day(self.order_lines_joined, "create_time", day).select("split_total_amount")
+
     def province_stats(self, day: str | _dt.date | None = None) -> DataFrame:
         return pr.province_stats(_in_day(self.order_wide, "create_time", day))
