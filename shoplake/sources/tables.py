@@ -83,6 +83,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def follow_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One raw table as a stream of its files, be it a single file or a folder of them."""
+    # A pattern, since Spark follows a plain path only if it is a folder.
+    return spark.readStream.schema(TABLES[name]).parquet(os.path.join(base_dir, f"{{{name},{name}.parquet}}"))
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet dataset, or None when nothing has been written there yet; every other error is raised."""
     try:

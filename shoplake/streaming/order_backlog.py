@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from shoplake.functions.numbers import MONEY, MONEY_SUM
 from shoplake.operators import changes as ch
 from shoplake.session import work_folder
-from shoplake.sources.tables import DB_CHANGES, read_if_written, table_path
+from shoplake.sources.tables import follow_table, read_if_written
 from shoplake.streaming.bounce_timers import use_keyed_state
 
 # Hours are counted from 1970 (UTC).
@@ -72,13 +72,16 @@ class OrderBacklog:
         self.spark, self.root = spark, root
 
     def follow(self, changes: DataFrame, table: str = "order_info") -> StreamingQuery:
-        """Takes in what has arrived on a stream of database changes, then stops; call it again at any time."""
+        """Takes in what has arrived on a stream of database changes, then stops; call it again at any time.
+
+        Changes whose images give no order id count as changes of one order.
+        """
         use_keyed_state(self.spark)
         rows = ch.table_changes(ch.change_envelopes(changes), table).select(
-            ch.image_key().alias("id"), F.floor(F.unix_seconds("commit_time") / 3600).alias("hour"), "seq", (F.col("type") != "delete").alias("stands"),
+            ch.image_key().try_cast("bigint").alias("id"), F.floor(F.unix_seconds("commit_time") / 3600).alias("hour"), "seq", (F.col("type") != "delete").alias("stands"),
             F.col("after")["order_status"].alias("order_status"), F.col("after")["total_amount"].try_cast(MONEY).alias("amount"),
         )
-        moved = rows.where("id is not null").groupBy("id").transformWithState(OrderMoves(), MOVE, "Append", "None")
+        moved = rows.groupBy("id").transformWithState(OrderMoves(), MOVE, "Append", "None")
         writer = moved.writeStream.foreachBatch(self._write).option("checkpointLocation", f"{self.root}/checkpoint")
         return writer.trigger(availableNow=True).start()
 
@@ -116,5 +119,5 @@ def order_backlog(spark: SparkSession, base_dir: str, root: str | None = None) -
     if root is None:
         raise RuntimeError("name a folder for the backlog, or set spark.checkpoint.dir")
     backlog = OrderBacklog(spark, root)
-    backlog.follow(spark.readStream.schema(DB_CHANGES).parquet(table_path(base_dir, "db_changes"))).awaitTermination()
+    backlog.follow(follow_table(spark, base_dir, "db_changes")).awaitTermination()
     return backlog.totals()
