@@ -75,6 +75,22 @@ def test_dimension_versions_keep_the_newest_value_of_each_column(spark, tmp_path
     assert io.latest_dim_version(spark, root, before=0) is None
 
 
+def test_dimension_batches_store_only_their_changes(spark, tmp_path):
+    schema = "sink_table string, id string, seq bigint, data map<string,string>"
+    root = str(tmp_path / "dims")
+    handle = io.upsert_dim_versions(root, merge_every=3)
+    for batch in range(8):
+        writes = [("dim_user", str(i), batch, {"name": f"n{batch}"}) for i in range(50 if batch == 0 else 2)]
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            handle(spark.createDataFrame(writes, schema), batch)
+        found = {r.id: r.data["name"] for r in io.latest_dim_version(spark, root).collect()}
+        assert found == {str(i): f"n{batch if i < 2 else 0}" for i in range(50)}
+    sizes = {r["batch_id"]: r["count"] for r in spark.read.parquet(f"{root}/changes").groupBy("batch_id").count().collect()}
+    assert sizes == {0: 50} | {batch: 2 for batch in range(1, 8)}
+    assert sorted(p.name for p in (tmp_path / "dims" / "base").iterdir()) == ["v=000000000002", "v=000000000005"]
+    assert io.latest_dim_version(spark, root, before=4).where("id = '1'").first().data == {"name": "n3"}
+
+
 def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     assert read_if_written(spark, str(tmp_path / "absent")) is None
     (tmp_path / "broken").mkdir()
