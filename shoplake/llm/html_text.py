@@ -29,12 +29,19 @@ MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 # Elements that hold no article text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "template", "svg", "canvas", "object", "menu", "dialog"}
-# Words in class, id or role that mark such elements.
+# Names in class, id or role that mark such elements.
 ASIDE_MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Of these, the ones that also mark an element as the last part of a longer name, as in site-footer.
+ASIDE_ENDINGS = {"ads", "advert", "banner", "breadcrumbs", "comments", "footer", "menu", "modal", "nav", "navbar", "navigation", "popup", "sidebar", "widget"}
+# Parts of names that tell a state, as in has-sidebar and comments-open.
+STATES = {"closed", "disabled", "enabled", "has", "hidden", "hide", "is", "no", "not", "off", "on", "open", "show", "with", "without"}
+# Names of elements that hold the article, whatever longer names they also have.
+CONTENT = {"article", "content", "entry", "main", "page", "post", "story"}
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "ruby", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -50,8 +57,14 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in {"html", "body", "main"} or "=" not in attributes:
         return False
-    marks = {w for m in MARK.findall(attributes) for w in re.findall(r"[a-z]+", m.lower())}
-    return bool(marks & ASIDE_MARKS) or "header" in marks and not in_article
+    names = {n for m in MARK.findall(attributes) for n in m.lower().strip("\"'").split()}
+    if names & ASIDE_MARKS or "header" in names and not in_article:
+        return True
+    if names & CONTENT or name in PARAGRAPHS:
+        return False
+    parts = [re.findall(r"[a-z]+", n) for n in names]
+    parts = [p for p in parts if p and not STATES.intersection(p)]
+    return any(p[0] in ASIDE_MARKS or p[-1] in ASIDE_ENDINGS or "header" in p and not in_article for p in parts)
 
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:
@@ -123,7 +136,8 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         if name == "a":
             link = 0 if closing else 1
         if name in {"article", "main"}:
-            end_line(WINDOW)
+            # A heading may stand between the two tags.
+            end_line(WINDOW if closing or not article else 0)
             article = max(0, article + (-1 if closing else 1))
             link = 0
         elif name == "br":
@@ -140,7 +154,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page in one line; empty for null, empty or textless pages.
+    """The article of a page in one line; empty for null, empty or textless pages. Repeated pages give equal texts.
 
     If no window reaches the surge, as on pages with very little text, the longest run of lines is kept.
     """

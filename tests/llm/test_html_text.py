@@ -17,6 +17,10 @@ PAGES = [
     (f"<article><p>one\n two<br>three<script>var a = '</p>';</script><style>p{{}}</style><!-- {LONG} --><p>{LONG}", f"one two three {TEXT}"),
     (f"<nav><ul><li>Menu<article><p>{LONG}</p></article>", TEXT),
     (f"<article>{LONG}<form><input name=x>Name</form><p>a < b &lt; c &eacute;</p></article>", f"{TEXT} a < b < c é"),
+    (f"<div class='layout has-sidebar'><article class='post comments-open'><p>{LONG}</p><p class='market-share'>Share.</p></article></div>", f"{TEXT} Share."),
+    (f"<main><h1>Title</h1><article><p>{LONG}</p></article></main><div class='site-footer'>Imprint</div>", f"Title {TEXT}"),
+    (f"<article><p>{LONG}</p><div class='related-posts'>{LONG}</div><div id='post-comments'>{LONG}</div><p>End.</p></article>", f"{TEXT} End."),
+    (f"<div class='content with-menu'><p>{LONG}</p></div><ul class='main-nav'><li>{LONG}</ul>", TEXT),
     ("<article><p>Tiny.</p></article>", "Tiny."),
     ("<nav><a href=/>Home</a></nav>", ""),
     ("plain", "plain"),
