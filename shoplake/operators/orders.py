@@ -57,9 +57,11 @@ def join_order_lines(
     """Order lines joined to their header within [header time + lower, header time + upper].
 
     One row per joined pair, carrying the header's create_time (and the line's
-    change seq/time as ``line_seq``/``line_commit_time``). Works on streaming
-    DataFrames with watermarks on both create_time columns.
+    change seq/time as ``line_seq``/``line_commit_time``). ``known_at`` is when the
+    later of the two was committed, or the line if headers do not say. Works on
+    streaming DataFrames with watermarks on both create_time columns.
     """
+    known = F.greatest("h.change_time", "l.change_time") if "change_time" in headers.columns else F.col("l.change_time")
     h = headers.alias("h")
     line = lines.alias("l")
     cond = (F.col("l.order_id") == F.col("h.id")) & interval_condition(
@@ -91,7 +93,7 @@ def join_order_lines(
         F.col("h.province_id").alias("province_id"),
         F.col("l.change_seq").alias("line_seq"),
         F.col("l.change_time").alias("line_commit_time"),
-        F.greatest("h.change_time", "l.change_time").alias("known_at"),
+        known.alias("known_at"),
     )
 
 
