@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.words import bound_batches
 from shoplake.sources.tables import read_table
 
 ORDER = 4
@@ -197,6 +198,7 @@ def train(labelled: DataFrame, per_language: int = TRAIN_DOCUMENTS) -> LanguageM
     The sample is chosen by a hash of doc_id, so reruns agree. Rows without text or lang are skipped;
     without any labelled row the result knows no language and rejects every text.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)

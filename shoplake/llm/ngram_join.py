@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.substring_dedup import _runs, _steps, _table, from_planes, to_planes
-from shoplake.llm.words import bucket_of, packs, scramble, sequence_hashes, word_hashes
+from shoplake.llm.words import bound_batches, bucket_of, packs, scramble, sequence_hashes, word_hashes
 from shoplake.operators.components import connected_components
 from shoplake.session import materialise
 from shoplake.sources.tables import read_table
@@ -106,14 +106,20 @@ def region_keys(documents: DataFrame, buckets: int) -> DataFrame:
                 owners, keys = np.repeat(np.arange(len(pack)), sizes)[chosen], scramble(keys[chosen])
                 bucket = bucket_of(keys, buckets).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                table = to_planes(digests, 8), to_planes(sizes, 4)
-                rows = [(b, to_planes(keys[order[s]], 7), to_planes(_steps(owners[order[s]]), 4), *table) for b, s in _runs(bucket[order])]
+                rows = []
+                for b, s in _runs(bucket[order]):
+                    # A bucket gets the texts that have keys in it, so what is sent doesn't grow with the number of buckets.
+                    own = owners[order[s]]
+                    step = np.diff(own, prepend=own[:1]) > 0
+                    there = own[np.concatenate([[True], step[1:]])]
+                    columns = (keys[order[s]], 7), (step, 1), (digests[there], 8), (sizes[there], 4)
+                    rows.append((b, *(to_planes(values, width) for values, width in columns)))
                 yield _table(rows, posting_schema)
 
     def shared(table: pa.Table) -> pa.Table:
         keys, digests, sizes = [], [], []
         for key, owners, own, size in zip(*(table[n].to_pylist() for n in ("keys", "owners", "digests", "sizes")), strict=True):
-            at = np.cumsum(from_planes(owners, 4)).astype(np.int64)
+            at = np.cumsum(from_planes(owners, 1)).astype(np.int64)
             keys.append(from_planes(key, 7))
             digests.append(from_planes(own, 8)[at])
             sizes.append(from_planes(size, 4)[at])
@@ -266,6 +272,7 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     lower case. component_id is the smallest doc_id that links lead to. Null and wordless texts have no
     shingles and are linked with nothing; rows that repeat a text are linked. Every row gives one row.
     """
+    bound_batches(documents.sparkSession)
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     found = materialise(points(documents), "points")

@@ -6,9 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes hashed at once; longer texts are cut at white space.
 BLOCK_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -16,6 +18,14 @@ _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Makes the session hand texts to Python in batches of about BATCH_BYTES.
+
+    By default a batch has 10,000 rows, however long; the JVM and the Python worker of every task each hold one.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def scramble(keys: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit keys that spreads them evenly."""
     keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
