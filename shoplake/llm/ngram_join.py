@@ -2,7 +2,9 @@
 
 Documents whose shingles are the same are one point of the Jaccard metric space. A linked pair shares
 many shingles, so points are first divided into regions that no link leaves: only points that share one
-of their rarest shingles meet. Within a region, a pivot links every point within the distance at once.
+of their rarest shingles meet, and only those stay together whose profiles, short digests that tell how
+many shingles two points differ in at least, allow a link. Without the profiles, phrases shared by chance
+would join most points of a large corpus into one region. Within a region, a pivot links every point within the distance at once.
 By the triangle inequality a point outside can only link to points near the border of the pivot's ball;
 these are kept with the outsiders, and what is left is joined again in the same way.
 """
@@ -26,6 +28,7 @@ from shoplake.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 75  # shared shingles that link two documents, in percent of their union
 REGION_POINTS = 4096  # points that one task joins
+PROFILE_WORDS = 8  # 64-bit words of a point's profile
 PACK_BYTES = 3 << 20  # text whose shingles one task sorts together
 
 
@@ -75,19 +78,38 @@ def shingle_sets(pack: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return keys, sizes, scramble(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
 
 
+def profiles(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, which of its PROFILE_WORDS * 64 equal shares of all shingles hold an odd number of its own.
+
+    A shingle that only one of two sets has changes one bit, so profiles differ in at most as many bits as
+    the sets differ in shingles.
+    """
+    result = np.zeros((len(sizes), PROFILE_WORDS), dtype=np.uint64)
+    there = np.flatnonzero(sizes)
+    if len(there):
+        mixed = scramble(keys)
+        word, bit = (mixed >> np.uint64(6)) % np.uint64(PROFILE_WORDS), np.uint64(1) << (mixed & np.uint64(63))
+        begins = (np.cumsum(sizes) - sizes)[there]
+        for i in range(PROFILE_WORDS):
+            result[there, i] = np.bitwise_xor.reduceat(bit * (word == i), begins)
+    return result
+
+
 def points(documents: DataFrame) -> DataFrame:
-    """For each row (doc_id, text): doc_id, n_shingles and the digest of its shingles, null without any."""
+    """For each row (doc_id, text): doc_id, n_shingles, and the digest (null without any) and profile of its shingles."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, pack in packs(batch.column(1), lower=True):
-                _, sizes, digest = shingle_sets(pack)
+                keys, sizes, digest = shingle_sets(pack)
                 found = pa.array(digest.view(np.int64), mask=sizes == 0)
+                profile = pa.array([row.tobytes() for row in profiles(keys, sizes)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(pack)), pa.array(sizes), found], ["doc_id", "n_shingles", "digest"]
+                    [batch.column(0).slice(first, len(pack)), pa.array(sizes), found, profile],
+                    ["doc_id", "n_shingles", "digest", "profile"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(digests, "doc_id bigint, n_shingles bigint, digest bigint")
+    return documents.select("doc_id", "text").mapInArrow(digests, "doc_id bigint, n_shingles bigint, digest bigint, profile binary")
 
 
 def region_keys(documents: DataFrame, buckets: int) -> DataFrame:
@@ -162,6 +184,50 @@ def region_keys(documents: DataFrame, buckets: int) -> DataFrame:
     return common.groupBy("bucket").applyInArrow(rarest, "key bigint, digest bigint")
 
 
+def likely_links(keys: np.ndarray, sizes: np.ndarray, profile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows with the same key whose profiles allow a link; ``keys`` are sorted.
+
+    The first row of each key is compared with the others. Those it may link to need no comparison of their own:
+    whatever links to them is near enough to the first row to be paired with it as well.
+    """
+    # Linked sets differ in at most this share of their sizes' sum.
+    share = (100 - PERCENT) / (100 + PERCENT)
+    active, found = np.arange(len(keys)), []
+    while len(active):
+        begins = np.flatnonzero(np.concatenate([[True], keys[active[1:]] != keys[active[:-1]]]))
+        held = np.diff(np.append(begins, len(active)))
+        active, held = active[np.repeat(held > 1, held)], held[held > 1]
+        if not len(active):
+            break
+        begins = np.cumsum(held) - held
+        first = np.repeat(active[begins], held)
+        apart = np.bitwise_count(profile[active] ^ profile[first]).sum(axis=1, dtype=np.int64)
+        near = apart <= share * (sizes[active] + sizes[first]) + 1e-9
+        others = near & (active != first)
+        reach = np.maximum.reduceat(np.where(others, apart + share * sizes[active], -np.inf), begins)
+        paired = others | (~near & (apart <= np.repeat(reach, held) + share * sizes[active] + 1e-9))
+        found.append((first[paired], active[paired]))
+        active = active[~near]
+    if not found:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
+def regions_of(keys: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
+    """Rows (node, root): digests that links may connect have the same root. ``found`` are the points."""
+
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("digest", "ascending")])
+        digests = table["digest"].to_numpy()
+        profile = np.frombuffer(b"".join(table["profile"].to_pylist()), dtype=np.uint64).reshape(-1, PROFILE_WORDS)
+        a, b = likely_links(table["key"].to_numpy(), table["n_shingles"].to_numpy(), profile)
+        return pa.table({"a": digests[a], "b": digests[b]}).group_by(["a", "b"]).aggregate([])
+
+    known = found.where("digest IS NOT NULL").groupBy("digest").agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"))
+    part = F.pmod(F.xxhash64("key"), F.lit(4 * buckets)).alias("part")
+    return connected_components(keys.join(known, "digest").select("*", part).groupBy("part").applyInArrow(meet, "a bigint, b bigint"))
+
+
 def _similar(shared: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
     return 100 * shared >= PERCENT * (size + sizes - shared)
 
@@ -277,8 +343,7 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     found = materialise(points(documents), "points")
     keys = materialise(region_keys(documents, buckets), "region-keys")
-    meeting = keys.groupBy("key").agg(F.min("digest").alias("b"))
-    regions = connected_components(keys.join(meeting, "key").select(F.col("digest").alias("a"), "b"))
+    regions = regions_of(keys, found, buckets)
     wanted = found.join(regions, found["digest"] == regions["node"]).groupBy("digest", "root").agg(F.min("doc_id").alias("first"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from shoplake.llm import ngram_join
@@ -62,3 +63,32 @@ def test_empty_table_and_missing_ids(spark, tmp_path):
     rows = spark.createDataFrame([(None, prose(1, 30)), (4, prose(1, 30)), (4, prose(2, 30))], "doc_id bigint, text string")
     found = sorted((r.doc_id or 0, r.component_id) for r in ngram_join.linked_documents(rows).collect())
     assert found == [(0, 4), (4, 4), (4, 4)]
+
+
+def test_phrases_shared_by_chance_join_no_region(spark):
+    # Each text has a phrase of its own neighbour on either side and nothing else in common with any other.
+    texts = [" ".join([*(f"p{i}x{j}" for j in range(8)), *(f"w{i}x{j}" for j in range(150)), *(f"p{i + 1}x{j}" for j in range(8))]) for i in range(60)]
+    rows = documents(spark, [*texts, texts[0] + " more"])
+    found = ngram_join.points(rows)
+    regions = ngram_join.regions_of(ngram_join.region_keys(rows, 8), found, 8)
+    assert regions.count() == 2 and regions.select("root").distinct().count() == 1
+
+
+def test_rows_whose_profiles_allow_a_link_stay_connected():
+    rng = np.random.default_rng(3)
+    sets = []
+    for _ in range(6):
+        row = rng.integers(1, 1 << 62, 60).astype(np.uint64)
+        for _ in range(40):  # a chain that drifts away from its start
+            row = np.concatenate([row[4:], rng.integers(1, 1 << 62, 4).astype(np.uint64)])
+            sets.append(np.unique(row))
+    sizes = np.array([len(s) for s in sets])
+    order = rng.permutation(len(sets))
+    profile = ngram_join.profiles(np.concatenate(sets), sizes)[order]
+    root = np.arange(len(sets))
+    for a, b in zip(*ngram_join.likely_links(np.zeros(len(sets)), sizes[order], profile), strict=True):
+        root[root == root[b]] = root[a]
+    for i, a in enumerate(order):
+        for j, b in enumerate(order):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            assert 100 * shared < 75 * (sizes[a] + sizes[b] - shared) or root[i] == root[j]
