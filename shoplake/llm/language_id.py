@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,9 +23,7 @@ from shoplake.llm.words import bound_batches
 from shoplake.sources.tables import read_table
 
 ORDER = 4
-# About so many labelled documents of each language are counted, and a fifth as many others set the limits for rejection.
-TRAIN_DOCUMENTS = 2000
-# A language without so many others has its documents scored in so many parts, each by a model that has not counted it.
+# Limits for rejection come from all labelled documents, scored in so many parts, each by models that have not counted it.
 PARTS = 5
 # Texts turned into codes at once, and characters scored at once.
 TEXTS_AT_ONCE = 256
@@ -192,49 +190,38 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "part": pa.array([part] * len(keys), pa.int32()), "key": keys.view(np.int64), "n": n})
 
 
-def train(labelled: DataFrame, per_language: int = TRAIN_DOCUMENTS) -> LanguageModels:
-    """Fits models to rows (doc_id, text, lang), using about ``per_language`` documents of each language.
+def train(labelled: DataFrame) -> LanguageModels:
+    """Fits models to all rows (doc_id, text, lang).
 
-    The sample is chosen by a hash of doc_id, so reruns agree. Rows without text or lang are skipped;
-    without any labelled row the result knows no language and rejects every text.
+    Rows without text or lang are skipped; without any labelled row the result knows no language and rejects
+    every text. The driver gets one row for each n-gram of a language and part, not the documents.
     """
     bound_batches(labelled.sparkSession)
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", part.alias("part"), "text")
+    languages = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
     if not languages:
         return LanguageModels([])
-    # One row for each language: the share of its documents that is used, and whether there are few others.
-    shares = labelled.sparkSession.createDataFrame(
-        [(lang, per_language / sizes[lang], sizes[lang] < 1.2 * per_language) for lang in languages],
-        "lang string, share double, few boolean",
-    )
-    place = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) / 1_000_000
-    part = F.when(F.col("few"), F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS))).otherwise(-1).cast("int")
-    placed = labelled.join(F.broadcast(shares), "lang").withColumns({"place": place / F.col("share"), "part": part})
     counts = (
-        placed.where("place < 1").select("lang", "part", "text")
-        .mapInArrow(_count, "lang string, part int, key bigint, n bigint")
+        labelled.mapInArrow(_count, "lang string, part int, key bigint, n bigint")
         .groupBy("lang", "part", "key").agg(F.sum("n").alias("n")).toPandas()
     )
     counts["key"] = counts["key"].to_numpy(np.int64).view(np.uint64)
 
     def fit(without: int | None = None) -> LanguageModels:
-        used = [counts[(counts["lang"] == lang) & (counts["part"] != without)] for lang in languages]
-        return _kneser_ney([c.groupby("key", as_index=False)["n"].sum() if (c["part"] >= 0).any() else c for c in used], languages)
+        used = counts[counts["part"] != without]
+        return _kneser_ney([used[used["lang"] == lang].groupby("key", as_index=False)["n"].sum() for lang in languages], languages)
 
-    def bits(rows: DataFrame, models: LanguageModels) -> DataFrame:
-        return rows.select("lang", identify(models)("text").alias("found")).where("lang = found.lang_pred").select("lang", "found.bits")
+    def bits(k: int) -> DataFrame:
+        found = identify(fit(k))("text").alias("found")
+        return labelled.where(F.col("part") == k).select("lang", found).where("lang = found.lang_pred").select("lang", "found.bits")
 
+    # Rounded, so that Spark keeps few different values for the exact percentile.
+    unseen = reduce(DataFrame.unionByName, [bits(int(k)) for k in sorted(set(counts["part"]))]) if len(counts) else None
+    worst = F.expr("percentile(round(bits, 3), 0.999)").alias("bits")
+    limits = {r["lang"]: r["bits"] for r in unseen.groupBy("lang").agg(worst).collect()} if unseen is not None else {}
     models = fit()
-    others = placed.where("part < 0 AND place >= 1 AND place < 1.2")
-    worst = {r["lang"]: r["bits"] for r in bits(others, models).groupBy("lang").agg(F.expr("percentile(bits, 0.999)").alias("bits")).collect()}
-    unseen: dict[str, list[float]] = {}
-    for k in sorted(set(counts["part"]) - {-1}):
-        for row in bits(placed.where(F.col("part") == int(k)), fit(k)).collect():  # of languages with few documents only
-            unseen.setdefault(row["lang"], []).append(row["bits"])
-    worst |= {lang: float(np.percentile(found, 99.9)) for lang, found in unseen.items()}
-    models.limits = np.array([worst.get(lang, -models.floor) + MARGIN_BITS for lang in languages])
+    models.limits = np.array([limits.get(lang, -models.floor) + MARGIN_BITS for lang in languages])
     return models
 
 

@@ -93,3 +93,10 @@ def test_blocks_do_not_change_scores(monkeypatch):
     whole, _ = models.bits(texts)
     monkeypatch.setattr(language_id, "BLOCK_CHARS", 17)
     assert models.bits(texts)[0] == pytest.approx(whole)
+
+
+def test_every_labelled_document_is_learnt(spark):
+    # Each text has a letter that no other text has.
+    letters = range(0x4E00, 0x4E00 + 3000)
+    models = language_id.train(documents(spark, [f"word {chr(c)}" for c in letters], lang=["xa"] * len(letters)))
+    assert set(letters) <= set(models.levels[0].keys.tolist())
