@@ -202,10 +202,13 @@ def train(labelled: DataFrame) -> LanguageModels:
     languages = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
     if not languages:
         return LanguageModels([])
-    counts = (
+    counted = (
         labelled.mapInArrow(_count, "lang string, part int, key bigint, n bigint")
-        .groupBy("lang", "part", "key").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("lang", "part", "key").agg(F.sum("n").alias("n")).toArrow()
     )
+    # As columns of numbers the counts take a fraction of the memory of rows.
+    counts = counted.set_column(0, "lang", counted["lang"].dictionary_encode()).to_pandas()
+    del counted
     counts["key"] = counts["key"].to_numpy(np.int64).view(np.uint64)
 
     def fit(without: int | None = None) -> LanguageModels:
