@@ -188,15 +188,18 @@ def likely_links(keys: np.ndarray, sizes: np.ndarray, profile: np.ndarray) -> tu
     """Pairs of rows that connect all rows with the same key whose profiles allow a link; ``keys`` are sorted.
 
     The first row of each key is compared with the others. Those it may link to need no comparison of their own:
-    whatever links to them is near enough to the first row to be paired with it as well.
+    whatever links to them is near enough to the first row to be paired with it as well. The rest goes on in the same
+    way, rows without a pair first, until all that is left of a key is connected.
     """
     # Linked sets differ in at most this share of their sizes' sum.
     share = (100 - PERCENT) / (100 + PERCENT)
     active, found = np.arange(len(keys)), []
+    partner = np.arange(len(keys))  # rows with the same one are connected
     while len(active):
         begins = np.flatnonzero(np.concatenate([[True], keys[active[1:]] != keys[active[:-1]]]))
         held = np.diff(np.append(begins, len(active)))
-        active, held = active[np.repeat(held > 1, held)], held[held > 1]
+        apart = np.minimum.reduceat(partner[active], begins) < np.maximum.reduceat(partner[active], begins)
+        active, held = active[np.repeat(apart, held)], held[apart]
         if not len(active):
             break
         begins = np.cumsum(held) - held
@@ -207,12 +210,26 @@ def likely_links(keys: np.ndarray, sizes: np.ndarray, profile: np.ndarray) -> tu
         reach = np.maximum.reduceat(np.where(others, apart + share * sizes[active], -np.inf), begins)
         paired = others | (~near & (apart <= np.repeat(reach, held) + share * sizes[active] + 1e-9))
         found.append((first[paired], active[paired]))
+        partner[active[paired]] = first[paired]
         active = active[~near]
+        active = active[np.lexsort((partner[active] != active, keys[active]))]
     if not found:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
+def smallest_reached(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes the smallest one that the edges (a, b) lead to."""
+    root = np.arange(count)
+    while True:
+        before, low = root.copy(), np.minimum(root[a], root[b])
+        np.minimum.at(root, before[a], low)
+        np.minimum.at(root, before[b], low)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def regions_of(keys: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
     """Rows (node, root): digests that links may connect have the same root. ``found`` are the points."""
 
@@ -221,7 +238,11 @@ def regions_of(keys: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
         digests = table["digest"].to_numpy()
         profile = np.frombuffer(b"".join(table["profile"].to_pylist()), dtype=np.uint64).reshape(-1, PROFILE_WORDS)
         a, b = likely_links(table["key"].to_numpy(), table["n_shingles"].to_numpy(), profile)
-        return pa.table({"a": digests[a], "b": digests[b]}).group_by(["a", "b"]).aggregate([])
+        # One edge for each point, mostly the same from all tasks: near copies have many keys in common.
+        nodes, at = np.unique(digests, return_inverse=True)
+        root = smallest_reached(at[a], at[b], len(nodes))
+        inner = root != np.arange(len(nodes))
+        return pa.table({"a": nodes[root[inner]], "b": nodes[inner]})
 
     known = found.where("digest IS NOT NULL").groupBy("digest").agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"))
     part = F.pmod(F.xxhash64("key"), F.lit(4 * buckets)).alias("part")
