@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.substring_dedup import _runs, _steps, _table, from_planes, to_planes
@@ -230,6 +230,17 @@ def smallest_reached(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
             return root
 
 
+def nearest_roots(edges: DataFrame) -> DataFrame:
+    """Edges (a, b) with a < b that connect the same nodes, about one for each node.
+
+    Near copies share many keys, and each task names a root of its own for them. A node keeps the edge to its
+    smallest root. Its other roots are tied to that one instead, which mostly gives the same few edges for all copies.
+    """
+    least = F.min("a").over(Window.partitionBy("b"))
+    tied = edges.select("a", "b", least.alias("least"))
+    return tied.select(F.col("least").alias("a"), F.when(F.col("a") == F.col("least"), F.col("b")).otherwise(F.col("a")).alias("b")).distinct()
+
+
 def regions_of(keys: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
     """Rows (node, root): digests that links may connect have the same root. ``found`` are the points."""
 
@@ -246,7 +257,8 @@ def regions_of(keys: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
 
     known = found.where("digest IS NOT NULL").groupBy("digest").agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"))
     part = F.pmod(F.xxhash64("key"), F.lit(4 * buckets)).alias("part")
-    return connected_components(keys.join(known, "digest").select("*", part).groupBy("part").applyInArrow(meet, "a bigint, b bigint"))
+    edges = keys.join(known, "digest").select("*", part).groupBy("part").applyInArrow(meet, "a bigint, b bigint")
+    return connected_components(nearest_roots(edges))
 
 
 def _similar(shared: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:

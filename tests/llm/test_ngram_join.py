@@ -74,6 +74,21 @@ def test_phrases_shared_by_chance_join_no_region(spark):
     assert regions.count() == 2 and regions.select("root").distinct().count() == 1
 
 
+def test_near_copies_have_about_one_edge_each(spark, monkeypatch):
+    original = prose(1, 300)
+    rows = documents(spark, [f"{original} end{i} of{i} copy{i}" for i in range(120)])
+    edges, connect = [], ngram_join.connected_components
+
+    def count(found):
+        edges.append(found.count())
+        return connect(found)
+
+    monkeypatch.setattr(ngram_join, "connected_components", count)
+    regions = ngram_join.regions_of(ngram_join.region_keys(rows, 8), ngram_join.points(rows), 8)
+    assert regions.count() == 120 and regions.select("root").distinct().count() == 1
+    assert edges[0] < 2 * 120
+
+
 def test_rows_whose_profiles_allow_a_link_stay_connected():
     rng = np.random.default_rng(3)
     sets = []
