@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.json import integral_text
-from shoplake.functions.numbers import MONEY_SUM, half_up_ratio
+from shoplake.functions.numbers import MONEY_SUM
 from shoplake.functions.time import utc_date
 from shoplake.operators.logs import page_records
+from shoplake.operators.similarity import by_user, similar_to_wanted
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import materialise
 
@@ -42,17 +45,6 @@ def interests(w: Warehouse) -> DataFrame:
     return found.dropna().distinct()
 
 
-def similar_products(wanted: DataFrame) -> DataFrame:
-    """Pairs of products that share an interested user: sku_id, other, and the share of their users that want both."""
-    users = wanted.groupBy("sku_id").agg(F.count("*").alias("users"))
-    pairs = wanted.alias("a").join(wanted.alias("b"), (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.sku_id") < F.col("b.sku_id")))
-    both = pairs.groupBy(F.col("a.sku_id").alias("sku_id"), F.col("b.sku_id").alias("other")).agg(F.count("*").alias("both"))
-    sized = both.join(users, "sku_id").join(users.select(F.col("sku_id").alias("other"), F.col("users").alias("others")), "other")
-    similarity = half_up_ratio(F.col("both"), F.col("users") + F.col("others") - F.col("both"), 6).cast("decimal(7,6)")
-    directions = F.array(F.struct("sku_id", "other"), F.struct(F.col("other").alias("sku_id"), F.col("sku_id").alias("other")))
-    return sized.select(F.explode(directions).alias("pair"), similarity.alias("similarity")).select("pair.*", "similarity")
-
-
 def recommendations(spark: SparkSession, base_dir: str, most: int = 10) -> DataFrame:
     """The ``most`` products for each user that are most similar to those that they viewed or ordered.
 
@@ -60,7 +52,7 @@ def recommendations(spark: SparkSession, base_dir: str, most: int = 10) -> DataF
     rank by sku_id.
     """
     wanted = materialise(interests(Warehouse(spark, base_dir)), "interests")
-    scored = wanted.join(similar_products(wanted), "sku_id").groupBy("user_id", "other").agg(F.sum("similarity").cast("decimal(20,6)").alias("score"))
-    new = scored.withColumnRenamed("other", "sku_id").join(wanted, ["user_id", "sku_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= most).select("user_id", "rank", "sku_id", "score")
+    found = similar_to_wanted(wanted, materialise(by_user(wanted), "interests-by-user"), most)
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("millionths"), "sku_id"))
+    score = (F.col("millionths").cast("decimal(20,0)") * F.lit(Decimal("0.000001"))).cast("decimal(20,6)")
+    return found.withColumn("rank", rank).where(F.col("rank") <= most).select("user_id", "rank", "sku_id", score.alias("score"))
