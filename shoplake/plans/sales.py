@@ -17,6 +17,7 @@ from shoplake.operators.orders import AGE_AS_OF
 from shoplake.operators.products import distinct_count
 from shoplake.operators.sequence import DEFAULT_BUCKET_MS, carry_forward, time_bucket, with_next
 from shoplake.plans.warehouse import Warehouse
+from shoplake.session import materialise
 
 DEFAULT_AS_OF = "2024-03-11 00:00:00"
 
@@ -350,7 +351,9 @@ def placement_results(pages: DataFrame, order_wide: DataFrame, within: _dt.timed
     n = F.col("next")
     opened = (n["last_page_id"] == F.col("page_id")) & (n["page_id"] == "good_detail") & (n["item_type"] == "sku_id")
     detail = shown.select("log_offset", F.when(opened, n).alias("detail"))
-    displays = display_log(pages).filter(F.col("item_type") == "sku_id")
+    displays = materialise(
+        display_log(pages).filter(F.col("item_type") == "sku_id").select("log_offset", "idx", "item", *PLACEMENT), "product_displays"
+    )
     clicks = (
         displays.join(detail.filter(F.col("detail").isNotNull()), "log_offset")
         .filter(F.col("item") == F.col("detail.item"))

@@ -109,3 +109,12 @@ def test_sales_follow_the_latest_click(spark):
                  "CAST(amount AS decimal(16,2)) AS split_total_amount")
     got = {r.pos_id: (r.impressions, r.clicks, r.order_lines, str(r.amount)) for r in sales.placement_results(pages, orders).collect()}
     assert got == {1: (2, 0, 0, "0.00"), 2: (1, 1, 2, "11.00"), 3: (1, 0, 0, "0.00")}
+
+
+def test_displays_are_taken_from_their_pages_once(spark):
+    pages = parsed(spark, [record("d", 0, "1", page={"page_id": "home"}, displays=[{"item": "8", "item_type": "sku_id"}])])
+    orders = spark.range(0).selectExpr("id AS detail_id", "id AS user_id", "id AS sku_id", "timestamp_seconds(id) AS create_time",
+                                       "CAST(id AS decimal(16,2)) AS split_total_amount")
+    results = sales.placement_results(pages, orders)
+    assert results.count() == 1
+    assert "Generate" not in results._jdf.queryExecution().optimizedPlan().toString()
